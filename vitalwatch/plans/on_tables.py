@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalwatch.config import VitalRanges, ranges_from_table
 from vitalwatch.operators import alerts as A
-from vitalwatch.operators import profile as P
+from vitalwatch.operators import profiling as P
 from vitalwatch.operators import render as T
 from vitalwatch.operators import reports as R
 from vitalwatch.operators import rules as D
