@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from vitalwatch.config import VitalRanges, ranges_from_table
 from vitalwatch.operators import alerts as A
+from vitalwatch.operators import outliers as O
 from vitalwatch.operators import profiling as P
 from vitalwatch.operators import render as T
 from vitalwatch.operators import reports as R
@@ -198,6 +199,49 @@ def history_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
     return numbered.select("seq", "patient_id", "n", (F.col("n") >= 10).alias("scored"))
 
 
+# --- statistical outliers --------------------------------------------------------
+
+def _history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The numbered feature history; fitting and scoring both read its checkpointed rows."""
+    return O.with_history(_readings(spark, base_dir))
+
+
+def extract_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.extract_features(_readings(spark, base_dir))
+
+
+def training_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.training_set(O.with_history(_readings(spark, base_dir)))
+
+
+def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The shared forest's node table (tree, node, feature, split, size, psi, cutoff)."""
+    return O.fit_shared_forest(O.training_set(O.with_history(_readings(spark, base_dir))))
+
+
+def _shared_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    history = _history(spark, base_dir)
+    model = O.collect_model(O.fit_shared_forest(O.training_set(history)))
+    return O.score_shared(history, model)
+
+
+def score_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _shared_scores(spark, base_dir)
+
+
+def outlier_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.outlier_results(_shared_scores(spark, base_dir), _readings(spark, base_dir))
+
+
+def fit_forest_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
+    return O.fit_patient_forests(O.with_history(_readings(spark, base_dir)))
+
+
+def score_outliers_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
+    history = _history(spark, base_dir)
+    return O.score_per_patient(history, O.fit_patient_forests(history))
+
+
 # --- text ------------------------------------------------------------------
 
 def short_patient_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -286,6 +330,17 @@ def clinician_alert_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return run.alerts
 
 
+def outlier_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "outlier-alerts")
+    results = outlier_results(spark, base_dir)
+    return B.outlier_alert_job(results, out, DEFAULT_LOG_TIME).alerts
+
+
+def batch_outlier_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "outlier-monitor")
+    return B.batch_outlier_monitor(_readings(spark, base_dir), out, log_time=DEFAULT_LOG_TIME).alerts
+
+
 def ingest_vital_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "ingest")
     return B.ingest_messages(

@@ -17,18 +17,26 @@ RECOMMENDED_CONF = {
 }
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the context for ``checkpoint()``.
 
-    Jobs keep their stream checkpoints, sinks and staged tables below it, so
-    every executor and a restarted driver see the same files.
+    On a cluster the folder must come from ``spark.checkpoint.dir``. Only a
+    local-mode session without one gets a fresh folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="vitalwatch-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, unique to this run."""
-    return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+    return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
