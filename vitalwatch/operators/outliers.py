@@ -307,7 +307,8 @@ def fit_patient_forests(
     )
 
 
-def _scored_frame(pdf: pd.DataFrame, nodes: pd.DataFrame | None, warmup: int) -> pd.DataFrame:
+def scored_frame(pdf: pd.DataFrame, nodes: pd.DataFrame | None, warmup: int) -> pd.DataFrame:
+    """seq, patient_id, n, score and flag of history rows under a forest (None: no forest yet)."""
     score = np.full(len(pdf), np.nan)
     eligible = (pdf["n"] >= warmup).to_numpy()
     if nodes is not None and len(nodes) and eligible.any():
@@ -349,7 +350,7 @@ def score_shared(history: DataFrame, nodes: pd.DataFrame, warmup: int = DEFAULT_
 
     def run(batches):
         for pdf in batches:
-            yield _scored_frame(pdf, nodes if len(nodes) else None, warmup)
+            yield scored_frame(pdf, nodes if len(nodes) else None, warmup)
 
     return history.select("seq", "patient_id", "n", *FEATURES).mapInPandas(run, SCORES_SCHEMA)
 
@@ -379,12 +380,12 @@ def score_per_patient(
     )
 
     def run(pdf: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        return _scored_frame(pdf, nodes if len(nodes) else None, warmup)
+        return scored_frame(pdf, nodes if len(nodes) else None, warmup)
 
     return (
         blocked.groupBy("patient_id", "block")
         .cogroup(model_blocks.groupBy("patient_id", "block"))
-        .applyInPandas(lambda a, b: run(a, b) if len(a) else _scored_frame(a, None, warmup), SCORES_SCHEMA)
+        .applyInPandas(lambda a, b: run(a, b) if len(a) else scored_frame(a, None, warmup), SCORES_SCHEMA)
     )
 
 

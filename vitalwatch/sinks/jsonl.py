@@ -25,6 +25,16 @@ def read_archive(spark: SparkSession, path: str, schema: StructType = READINGS_T
     return spark.read.schema(schema).option("allowNonNumericNumbers", "true").json(path)
 
 
+def read_batch_archive(spark: SparkSession, path: str, schema: StructType = READINGS_TABLE_SCHEMA) -> DataFrame:
+    """Reads an archive written as one ``batch=<id>`` folder per micro-batch, without a batch column."""
+    return (
+        spark.read.schema(schema)
+        .option("allowNonNumericNumbers", "true")
+        .option("recursiveFileLookup", "true")
+        .json(path)
+    )
+
+
 def encode_messages(readings: DataFrame, id_col: str = "seq") -> DataFrame:
     """One keyless JSON message per reading: the nine fields in wire order, nulls kept.
 
