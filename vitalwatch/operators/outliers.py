@@ -160,12 +160,16 @@ def _grow(x: np.ndarray, seed: int, tree: int, depth_limit: int) -> list[tuple]:
     while stack:
         node, depth, idx = stack.pop()
         part = x[idx]
-        varying = [] if len(idx) <= 1 else [f for f in range(x.shape[1]) if part[:, f].min() < part[:, f].max()]
-        if depth >= depth_limit or not varying:
+        if depth >= depth_limit or len(idx) <= 1:
             nodes.append((node, -1, float("nan"), len(idx)))
             continue
-        feat = varying[_mix(seed, tree, node, 1) % len(varying)]
-        lo, hi = part[:, feat].min(), part[:, feat].max()
+        lows, highs = part.min(axis=0), part.max(axis=0)
+        varying = np.flatnonzero(lows < highs)
+        if not len(varying):
+            nodes.append((node, -1, float("nan"), len(idx)))
+            continue
+        feat = int(varying[_mix(seed, tree, node, 1) % len(varying)])
+        lo, hi = lows[feat], highs[feat]
         split = lo + (_mix(seed, tree, node, 2) >> 11) / float(1 << 53) * (hi - lo)
         nodes.append((node, feat, float(split), len(idx)))
         go_left = part[:, feat] < split
