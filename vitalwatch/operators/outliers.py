@@ -249,6 +249,20 @@ def fit_forest_frame(
 
 # --- Spark operators ----------------------------------------------------------
 
+def _python_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def _spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partitions on ``keys`` into a fixed number of partitions.
+
+    The grouped Python stages are small in bytes but heavy in CPU. Adaptive
+    execution would coalesce their small shuffle output into a few tasks;
+    an explicit partition count keeps them spread, and the grouping reuses
+    this partitioning without another exchange.
+    """
+    return df.repartition(_python_partitions(df), *keys)
+
 def fit_shared_forest(
     training: DataFrame,
     n_trees: int = DEFAULT_TREES,
@@ -303,12 +317,8 @@ def fit_patient_forests(
         nodes.insert(0, "patient_id", pd.Series([pdf["patient_id"].iloc[0]] * len(nodes), dtype=object))
         return nodes[cols]
 
-    return (
-        history.where(F.col("n") <= warmup)
-        .select("seq", "patient_id", *FEATURES)
-        .groupBy("patient_id")
-        .applyInPandas(fit, PATIENT_MODEL_SCHEMA)
-    )
+    rows = history.where(F.col("n") <= warmup).select("seq", "patient_id", *FEATURES)
+    return _spread(rows, "patient_id").groupBy("patient_id").applyInPandas(fit, PATIENT_MODEL_SCHEMA)
 
 
 def scored_frame(pdf: pd.DataFrame, nodes: pd.DataFrame | None, warmup: int) -> pd.DataFrame:
@@ -387,8 +397,9 @@ def score_per_patient(
         return scored_frame(pdf, nodes if len(nodes) else None, warmup)
 
     return (
-        blocked.groupBy("patient_id", "block")
-        .cogroup(model_blocks.groupBy("patient_id", "block"))
+        _spread(blocked, "patient_id", "block")
+        .groupBy("patient_id", "block")
+        .cogroup(_spread(model_blocks, "patient_id", "block").groupBy("patient_id", "block"))
         .applyInPandas(lambda a, b: run(a, b) if len(a) else scored_frame(a, None, warmup), SCORES_SCHEMA)
     )
 
