@@ -127,22 +127,9 @@ def training_set(history: DataFrame, warmup: int = DEFAULT_WARMUP) -> DataFrame:
 
 # --- the forest on one group of rows ----------------------------------------------
 
-_MASK = (1 << 64) - 1
 _EULER = 0.5772156649
 
 
-def _mix(*parts: int) -> int:
-    """A 64-bit hash of integers (splitmix64 finaliser applied per part)."""
-    h = 0x9E3779B97F4A7C15
-    for p in parts:
-        h = (h ^ (p & _MASK)) & _MASK
-        h = (h + 0x9E3779B97F4A7C15) & _MASK
-        h = ((h ^ (h >> 30)) * 0xBF58476D1CE4E5B9) & _MASK
-        h = ((h ^ (h >> 27)) * 0x94D049BB133111EB) & _MASK
-        h = h ^ (h >> 31)
-    return h
-
-
 def average_path(n):
     """c(n): mean path length of an unsuccessful search in a binary search tree of n points."""
     n = np.asarray(n, dtype=float)
@@ -153,29 +140,87 @@ def average_path(n):
     return out
 
 
-def _grow(x: np.ndarray, seed: int, tree: int, depth_limit: int) -> list[tuple]:
-    """Nodes (node, feature, split, size) of one tree; heap numbering, feature -1 at leaves."""
-    nodes = []
-    stack = [(0, 0, np.arange(len(x)))]
-    while stack:
-        node, depth, idx = stack.pop()
-        part = x[idx]
-        if depth >= depth_limit or len(idx) <= 1:
-            nodes.append((node, -1, float("nan"), len(idx)))
-            continue
-        lows, highs = part.min(axis=0), part.max(axis=0)
-        varying = np.flatnonzero(lows < highs)
-        if not len(varying):
-            nodes.append((node, -1, float("nan"), len(idx)))
-            continue
-        feat = int(varying[_mix(seed, tree, node, 1) % len(varying)])
-        lo, hi = lows[feat], highs[feat]
-        split = lo + (_mix(seed, tree, node, 2) >> 11) / float(1 << 53) * (hi - lo)
-        nodes.append((node, feat, float(split), len(idx)))
-        go_left = part[:, feat] < split
-        stack.append((2 * node + 1, depth + 1, idx[go_left]))
-        stack.append((2 * node + 2, depth + 1, idx[~go_left]))
-    return nodes
+def _mix_array(*parts) -> np.ndarray:
+    """A 64-bit hash of broadcast integer arrays: the splitmix64 finaliser applied per part."""
+    arrays = [np.asarray(p, dtype=np.int64).astype(np.uint64) for p in parts]
+    h = np.full(np.broadcast_shapes(*[a.shape for a in arrays]), 0x9E3779B97F4A7C15, dtype=np.uint64)
+    with np.errstate(over="ignore"):
+        for p in arrays:
+            h = h ^ p
+            h = h + np.uint64(0x9E3779B97F4A7C15)
+            h = (h ^ (h >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+            h = (h ^ (h >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+            h = h ^ (h >> np.uint64(31))
+    return h
+
+
+def _grow_forest(xs: np.ndarray, seed: int, depth_limit: int) -> list[np.ndarray]:
+    """Nodes of every tree, grown level by level for all trees at once.
+
+    ``xs`` holds each tree's sampled rows, shape (trees, psi, features).
+    Returns columns tree, node, feature, split, size; heap numbering, feature
+    -1 at leaves. A node is a leaf at the depth limit, with at most one row,
+    or when no feature varies in it; otherwise it splits a varying feature
+    chosen by hash at a hashed point between the feature's min and max.
+    """
+    n_trees, psi, n_feat = xs.shape
+    t_of = np.repeat(np.arange(n_trees), psi)
+    x_rows = xs.reshape(-1, n_feat)
+    local = np.zeros(n_trees * psi, dtype=np.int64)  # node of each row within its level
+    moving = np.ones(n_trees * psi, dtype=bool)  # row still sits in a node of the current level
+    alive = np.ones((n_trees, 1), dtype=bool)
+    cols: list[list[np.ndarray]] = [[], [], [], [], []]
+    depth = 0
+    while alive.any():
+        width = 1 << depth
+        first = width - 1
+        t_m, j_m, x_m = t_of[moving], local[moving], x_rows[moving]
+        size = np.zeros((n_trees, width), dtype=np.int64)
+        np.add.at(size, (t_m, j_m), 1)
+        lows = np.full((n_trees, width, n_feat), np.inf)
+        highs = np.full((n_trees, width, n_feat), -np.inf)
+        np.minimum.at(lows, (t_m, j_m), x_m)
+        np.maximum.at(highs, (t_m, j_m), x_m)
+        varying = lows < highs
+        n_var = varying.sum(axis=2)
+        leaf = alive & ((depth >= depth_limit) | (size <= 1) | (n_var == 0))
+        inner = alive & ~leaf
+
+        tt, jj = np.nonzero(leaf)
+        cols[0].append(tt)
+        cols[1].append(first + jj)
+        cols[2].append(np.full(len(tt), -1))
+        cols[3].append(np.full(len(tt), np.nan))
+        cols[4].append(size[tt, jj])
+
+        ti, ji = np.nonzero(inner)
+        node_id = first + ji
+        pick = (_mix_array(seed, ti, node_id, 1) % n_var[ti, ji].astype(np.uint64)).astype(np.int64)
+        feat = np.argmax(np.cumsum(varying[ti, ji], axis=1) > pick[:, None], axis=1)
+        lo, hi = lows[ti, ji, feat], highs[ti, ji, feat]
+        u = (_mix_array(seed, ti, node_id, 2) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+        split = lo + u * (hi - lo)
+        cols[0].append(ti)
+        cols[1].append(node_id)
+        cols[2].append(feat)
+        cols[3].append(split)
+        cols[4].append(size[ti, ji])
+
+        feat_at = np.full((n_trees, width), -1, dtype=np.int64)
+        split_at = np.zeros((n_trees, width))
+        feat_at[ti, ji], split_at[ti, ji] = feat, split
+        f_row = feat_at[t_m, j_m]
+        goes_on = f_row >= 0
+        left = x_m[np.arange(len(x_m)), np.maximum(f_row, 0)] < split_at[t_m, j_m]
+        idx = np.flatnonzero(moving)
+        moving[idx[~goes_on]] = False
+        local[idx] = np.where(left, 2 * j_m, 2 * j_m + 1)
+        nxt = np.zeros((n_trees, 2 * width), dtype=bool)
+        nxt[ti, 2 * ji] = True
+        nxt[ti, 2 * ji + 1] = True
+        alive = nxt
+        depth += 1
+    return [np.concatenate(c) for c in cols]
 
 
 def _dense(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -193,28 +238,32 @@ def _dense(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int
     return feat, split, size, int(nodes["psi"].iloc[0])
 
 
-def score_matrix(x: np.ndarray, nodes: pd.DataFrame) -> np.ndarray:
-    """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of x under a forest's node table."""
+def score_matrix(x: np.ndarray, nodes: pd.DataFrame, chunk: int = 4096) -> np.ndarray:
+    """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of x under a forest's node table.
+
+    All trees are walked together, ``chunk`` rows at a time.
+    """
     feat, split, size, psi = _dense(nodes)
     n_trees = feat.shape[0]
-    rows = np.arange(len(x))
-    total = np.zeros(len(x))
-    for t in range(n_trees):
-        node = np.zeros(len(x), dtype=np.int64)
-        depth = np.zeros(len(x))
+    if psi <= 1:
+        return np.ones(len(x))
+    trees = np.arange(n_trees)[None, :]
+    mean_path = np.empty(len(x))
+    for start in range(0, len(x), chunk):
+        part = x[start : start + chunk]
+        rows = np.arange(len(part))[:, None]
+        node = np.zeros((len(part), n_trees), dtype=np.int64)
+        depth = np.zeros((len(part), n_trees))
         while True:
-            f = feat[t, node]
+            f = feat[trees, node]
             inner = f >= 0
             if not inner.any():
                 break
-            value = x[rows, np.where(inner, f, 0)]
-            left = value < split[t, node]
-            nxt = np.where(left, 2 * node + 1, 2 * node + 2)
-            node = np.where(inner, nxt, node)
-            depth = depth + inner
-        total += depth + average_path(size[t, node])
-    mean_path = total / n_trees
-    return np.power(2.0, -mean_path / average_path(np.array([psi]))[0]) if psi > 1 else np.ones(len(x))
+            left = part[rows, np.maximum(f, 0)] < split[trees, node]
+            node = np.where(inner, np.where(left, 2 * node + 1, 2 * node + 2), node)
+            depth += inner
+        mean_path[start : start + chunk] = (depth + average_path(size[trees, node])).sum(axis=1) / n_trees
+    return np.power(2.0, -mean_path / average_path(np.array([psi]))[0])
 
 
 def fit_forest_frame(
@@ -235,12 +284,10 @@ def fit_forest_frame(
     seqs = train["seq"].to_numpy(dtype=np.int64)
     psi = min(MAX_SAMPLES, len(x))
     depth_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 0
-    out = []
-    for t in range(n_trees):
-        order = sorted(range(len(x)), key=lambda i: (_mix(seed, t, int(seqs[i])), i))
-        for node, feat, split, size in _grow(x[order[:psi]], seed, t, depth_limit):
-            out.append((t, node, feat, split, size))
-    nodes = pd.DataFrame(out, columns=["tree", "node", "feature", "split", "size"])
+    ranks = np.argsort(_mix_array(seed, np.arange(n_trees)[:, None], seqs[None, :]), axis=1, kind="stable")
+    tree, node, feat, split, size = _grow_forest(x[ranks[:, :psi]], seed, depth_limit)
+    nodes = pd.DataFrame({"tree": tree, "node": node, "feature": feat, "split": split, "size": size})
+    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
     nodes["psi"] = psi
     cutoff = float(np.quantile(score_matrix(x, nodes), 1.0 - contamination)) if len(x) else float("nan")
     nodes["cutoff"] = cutoff
