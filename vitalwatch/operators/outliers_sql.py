@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the detector's features and training rows, used to test the Spark operators."""
+"""Independent DuckDB SQL for the detector's features and training rows, used to test the Spark operators."""
 
 from vitalwatch.operators.rules_sql import PARSED_PRESSURE_CTE
 

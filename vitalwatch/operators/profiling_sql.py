@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the readings profile, used to test the Spark operators."""
+"""Independent DuckDB SQL for the readings profile, used to test the Spark operators."""
 
 DESCRIBE_VITALS_SQL = """
 SELECT 'heart_rate' AS vital, count(heart_rate) AS n, avg(heart_rate) AS mean, stddev_samp(heart_rate) AS stddev,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for alert and report text.
+"""Independent DuckDB SQL for alert and report text.
 
 DuckDB spells doubles the way Python does (135.0, 36.55, 1e+16, nan), which
 is the spelling the messages use.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for alert counts and reports, used to test the Spark operators."""
+"""Independent DuckDB SQL for alert counts and reports, used to test the Spark operators."""
 
 from vitalwatch.operators.rules_sql import ALERTS_CTE, FINDINGS_CTE
 

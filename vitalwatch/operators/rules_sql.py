@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the threshold rules, used to test the Spark operators.
+"""Independent DuckDB SQL for the threshold rules, used to test the Spark operators.
 
 Every query reads the tables ``readings`` and ``vital_ranges``. The shared
 ``FINDINGS_CTE`` gives one row per reading with its parsed pressure and its

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for event-time parsing and window aggregates."""
+"""Independent DuckDB SQL for event-time parsing and window aggregates."""
 
 # Valid layout, then a calendar-checked cast; read as UTC.
 EVENT_TIME_CTE = r"""
