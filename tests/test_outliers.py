@@ -115,3 +115,14 @@ def test_outlier_alerts_all_medium(spark):
     alerts = Q.outlier_alerts(spark, _base("sf0.001")).collect()
     assert alerts
     assert {(a.level, a.log_level) for a in alerts} == {("MEDIUM", "WARNING")}
+
+
+def test_batch_monitor_per_patient_scope(spark, tmp_path):
+    from vitalwatch.plans import batch as B
+
+    base = _base("sf0.001")
+    run = B.batch_outlier_monitor(Q._readings(spark, base), str(tmp_path / "out"), scope="patient")
+    flagged = Q.score_outliers_per_patient(spark, base).where("is_outlier").count()
+    assert run.alerts.count() == flagged == run.totals["n_outliers"]
+    assert run.totals["n_alerts"] == flagged
+    assert run.totals["n_scored"] == Q.score_outliers_per_patient(spark, base).where("score is not null").count()
