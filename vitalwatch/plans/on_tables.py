@@ -347,6 +347,7 @@ def ingest_vital_messages(spark: SparkSession, base_dir: str) -> DataFrame:
         read_table(spark, base_dir, "vital_messages"),
         os.path.join(out, "readings"),
         os.path.join(out, "quarantine"),
+        os.path.join(out, "staging"),
     )
 
 
