@@ -6,8 +6,8 @@ the filled bin that comes first in its own fixed random order of bins, which
 keeps the collision rate of two sets at their Jaccard similarity. Bands of
 bins name buckets. In a bucket every member is paired with the smallest
 document only, and pairs are confirmed on the full shingle sets. Where that
-leaves a bucket with several components, the pairs between them follow, so
-no link that shares a bucket is lost and buckets of one group stay linear.
+leaves a bucket with several components, its members are compared in blocks,
+so no link that shares a bucket is lost and buckets of one group stay linear.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from vitalwatch.llm.words import mix, shingle_sets, word_slices
 
 #: Two sets at a similarity of 0.8 miss each other in all bands once in about 30,000 pairs.
 BANDS, ROWS = 44, 7
+#: Members of a bucket that are compared at once.
+BLOCK = 1024
 
 
 @functools.cache
@@ -100,6 +102,40 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
+def _links_between(placed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of one bucket that lie in different components.
+
+    ``placed`` has bucket, b, component and the bucket's size n. Members meet in
+    blocks of a fixed size, where one product of matrices counts the shingles
+    that any two share, so no table of pairs arises.
+    """
+    parts = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("b"), parts).cast("int")
+    met = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
+    met = met.select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "b", "component")
+    texts = docs.select(F.col("doc_id").cast("long").alias("b"), F.col("text").cast("string").alias("text"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        sets = [s for part in word_slices(group.column("text")) for s in shingle_sets(part, words)]
+        sizes = np.array([len(s) for s in sets])
+        _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        owner = np.repeat(np.arange(len(sets)), sizes)
+        column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[at]  # what only one member has is never shared
+        both = np.zeros((len(sets), len(sets)), np.float32)
+        for low in range(0, int(column.max(initial=-1)) + 1, BLOCK):
+            some = (column >= low) & (column < low + BLOCK)
+            has = np.zeros((len(sets), BLOCK), np.float32)
+            has[owner[some], column[some] - low] = 1
+            both += has @ has.T
+        component = group.column("component").to_numpy()
+        like = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both)) & (component[:, None] != component)
+        x, y = np.nonzero(np.triu(like))
+        names = group.column("b").to_numpy()
+        return pa.table({"a": names[x], "b": names[y]})
+
+    return met.join(texts, "b").groupBy("bucket", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) of every row of ``docs`` (doc_id, text, any others).
 
@@ -124,21 +160,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
 
     firsts = written(_confirmed(members.where("a != b").select("a", "b").distinct(), docs, words, percent), "links")
     found = written(components(firsts), "components")
-    # Buckets whose members the first pairs did not bring together: pair what still lies apart.
-    placed = members.join(found, members["b"] == found["node"], "left").select(
-        "bucket", "a", "b", F.coalesce("component_id", "b").alias("component")
-    )
+    # Buckets whose members the first pairs did not bring together: compare what still lies apart.
+    placed = members.join(found, members["b"] == found["node"], "left").select("bucket", "b", F.coalesce("component_id", "b").alias("component"))
     apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    placed = placed.join(apart.where("low != high and n > 2").select("bucket"), "bucket")
-    placed = written(placed, "apart")
-    one, other = placed.alias("one"), placed.alias("other")
-    rest = (
-        one.join(other, F.expr("one.bucket = other.bucket and one.b < other.b and one.component != other.component"))
-        .where("one.b != one.a")
-        .select(F.col("one.b").alias("a"), F.col("other.b").alias("b"))
-        .distinct()
-    )
-    links = firsts.unionByName(_confirmed(rest, docs, words, percent)).unionByName(copies)
+    placed = written(placed.join(apart.where("low != high and n > 2").select("bucket", "n"), "bucket"), "apart")
+    links = firsts.unionByName(_links_between(placed, docs, words, percent)).unionByName(copies)
     found = components(links)
     return (
         sketches.select("doc_id", "n_shingles")
