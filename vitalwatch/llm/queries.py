@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vitalwatch.llm import decontamination, near_duplicates, pieces, quality, secrets
+from vitalwatch.llm import decontamination, main_text, near_duplicates, pieces, quality, repeated_passages, secrets, toxicity, url_filter
 from vitalwatch.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -42,3 +43,28 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that contain a benchmark item, with the window that matches best."""
     return decontamination.benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def repeated_stretches(spark: SparkSession, folder: str) -> DataFrame:
+    """Stretches of 50 words or more in documents that occur elsewhere too."""
+    return repeated_passages.repeated_passages(read_table(spark, folder, "documents"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Host, path, deciding rule and verdict of every page's URL."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity scores of every document; a quarter of the labels, by a checksum of doc_id, is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.coalesce(F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2, F.lit(False))
+    model = toxicity.fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract_main_text(read_table(spark, folder, "pages"))
