@@ -51,12 +51,12 @@ def _word_grams(offsets: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]
 
 
 def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of a text and the share of its grams in each."""
+    """Buckets of a text, as 16-bit numbers, and the share of its grams in each."""
     for _, offsets, data in text_slices(pa.array([text], pa.string())):
         word, _, owner, bucket = _word_grams(offsets, data)
         counts = np.bincount(bucket, np.bincount(word, minlength=1)[owner] if len(owner) else None, BUCKETS)
         there = np.flatnonzero(counts)
-        return there.astype(np.int32), (counts[there] / max(counts.sum(), 1)).astype(np.float32)
+        return there.astype(np.uint16), (counts[there] / max(counts.sum(), 1)).astype(np.float32)
 
 
 class SubwordModel:
@@ -128,12 +128,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Su
                 ["doc_id", "toxic", "buckets", "shares"],
             )
 
-    rows = texts.mapInArrow(bags, "doc_id long, toxic int, buckets binary, shares binary").toArrow().sort_by("doc_id")
-    toxic = rows["toxic"].to_numpy().astype(np.int64)
+    rows = texts.mapInArrow(bags, "doc_id long, toxic int, buckets binary, shares binary").toArrow()
+    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+    toxic = rows["toxic"].to_numpy().astype(np.int64)[order]
     if len(np.unique(toxic)) < 2:
         share = (shares.get(1, 0) + 0.5) / (sum(shares.values()) + 1)
         return SubwordModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
-    found = [(np.frombuffer(b, np.int32), np.frombuffer(s, np.float32)) for b, s in zip(rows["buckets"].to_pylist(), rows["shares"].to_pylist(), strict=True)]
+    view = lambda cell, kind: np.frombuffer(cell.as_buffer(), kind)  # the collected table is read in place, not copied
+    found = [(view(b, np.uint16), view(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"], strict=True)]
+    found = [found[k] for k in order]
     weights = np.array([shares[t] for t in (0, 1)]) / np.bincount(toxic)
     weights = (weights / weights[toxic].mean() if len(toxic) else weights)[toxic].astype(np.float32)
     return train(found, toxic, weights)
