@@ -21,7 +21,7 @@ from vitalwatch.llm.words import LOWER, SPACE, SpanHasher, text_slices
 GRAMS = (3, 4, 5)
 BUCKETS = 1 << 15
 #: The average runs over thousands of grams, so embeddings are read at this scale; the step of training; the pull towards zero.
-SCALE, RATE, DECAY = 100.0, 0.01, 1e-3
+SCALE, RATE, DECAY = 100.0, 0.003, 3e-4
 #: Labelled documents of each label that the model is fitted on, at most; every document is scored.
 SAMPLE = 3000
 
@@ -78,7 +78,7 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(out + self.offset, -50, 50)))
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights: np.ndarray, size: int = 4, epochs: int = 8, batch: int = 64) -> SubwordModel:
+def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights: np.ndarray, size: int = 4, epochs: int = 16, batch: int = 64) -> SubwordModel:
     """Fit embeddings of ``size`` numbers and the softmax over them jointly, with Adam and weighted rows."""
     random = np.random.default_rng(7)
     params = [random.normal(0, 0.1, (BUCKETS, size)), random.normal(0, 0.5, (size, 2)), np.zeros(2)]
