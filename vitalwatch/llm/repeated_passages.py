@@ -79,7 +79,7 @@ def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
     return np.where(same.all(1), one.shape[1], (~same).argmax(1))
 
 
-def _compared(batch: pa.Table, both_ends: bool = True) -> pa.RecordBatch:
+def _compared(batch: pa.Table) -> pa.Table:
     """Suffixes that share their core with a neighbour: the passage found, or ``found`` false if it stays short of PASSAGE."""
     core = batch.column("core").to_numpy()
     sides = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint16).reshape(-1, 2 * SIDE)
@@ -98,13 +98,11 @@ def _compared(batch: pa.Table, both_ends: bool = True) -> pa.RecordBatch:
             end[hit] = np.maximum(end[hit], at[hit] + CORE + right[long_enough])
             found[hit] = True
     # The neighbour of a task's first and last suffix may lie in another task.
-    if both_ends and len(at):
+    if len(at):
         alike[[0, -1]] = True
-    keep = np.flatnonzero(alike)
-    return pa.RecordBatch.from_arrays(
-        [batch.column("doc_id").combine_chunks().take(pa.array(keep)), pa.array(core[keep]), pa.array(start[keep]), pa.array(end[keep]), pa.array(found[keep])],
-        ["doc_id", "core", "start", "end", "found"],
-    )
+    for name, values in (("start", start), ("end", end), ("found", found)):
+        batch = batch.append_column(name, pa.array(values))
+    return batch.filter(pa.array(alike)).combine_chunks()
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +112,7 @@ def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if batch.num_rows:
             table = pa.Table.from_batches([batch] if last is None else [last, batch])
             last = batch.slice(batch.num_rows - 1)
-            yield _compared(table)
+            yield from _compared(table).to_batches()
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,15 +141,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     short texts, and rows without a doc_id, have none. Rows that repeat a
     doc_id repeat its passages.
     """
-    suffixes = written(passage_suffixes(docs), "suffixes")
+    suffixes = passage_suffixes(docs)
     order = ["core", "sides", "doc_id", "at"]  # unlike copies, so one hot passage spreads over many tasks
     tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     near = suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    near = written(near.mapInArrow(_neighbours, "doc_id long, core long, start long, end long, found boolean"), "neighbours")
+    found = "doc_id long, at int, core long, sides binary, start long, end long, found boolean"
+    near = written(near.mapInArrow(_neighbours, found), "neighbours")
     found = near.where("found").select("doc_id", "start", "end")
     # Neighbours that share their core but no whole passage: look for other partners by every run around the core.
-    open_cores = near.groupBy("core").agg(F.bool_and("found").alias("settled"), F.count("*").alias("n")).where("not settled")
-    runs = suffixes.join(open_cores.select("core"), "core", "left_semi").select("doc_id", "at", "core", "sides")
+    open_cores = near.groupBy("core").agg(F.bool_and("found").alias("settled"), F.count("*").alias("n")).where("n > 1 and not settled")
+    runs = near.join(open_cores.select("core"), "core", "left_semi").select("doc_id", "at", "core", "sides")
     runs = written(runs.mapInArrow(_windows, "doc_id long, start long, name long").distinct(), "runs")
     twice = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     more = runs.join(twice, "name", "left_semi").select("doc_id", "start", (F.col("start") + PASSAGE).alias("end"))
