@@ -6,10 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Whole pressure text: two signed whole numbers split by '/', white space
-# around each allowed, anything after a further '/' ignored. At most 18
-# significant digits per half, so both halves always fit a 64-bit integer
-# and the two parse or fail together.
-_PRESSURE = r"(?sU)^\s*([+-]?0*[0-9]{1,18})\s*/\s*([+-]?0*[0-9]{1,18})\s*(/.*)?$"
+# around each allowed, anything after a further '/' ignored.
+_PRESSURE = r"(?sU)^\s*([+-]?[0-9]+)\s*/\s*([+-]?[0-9]+)\s*(/.*)?$"
 
 # ISO 8601 local time: date, 'T' or one space, time, up to six fraction digits.
 _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
@@ -20,12 +18,12 @@ def blood_pressure_parts(text: Column | str) -> tuple[Column, Column]:
 
     The text is split on '/'; the first two parts must each be a signed or
     unsigned whole number (white space around it is ignored). Further parts
-    are ignored. Anything else, including null, gives two nulls.
+    are ignored. Anything else, including null and a half beyond 64 bits, gives two nulls.
     """
     text = F.col(text) if isinstance(text, str) else text
     sys_ = F.regexp_extract(text, _PRESSURE, 1).try_cast("bigint")
     dia = F.regexp_extract(text, _PRESSURE, 2).try_cast("bigint")
-    return sys_, dia
+    return F.when(dia.isNotNull(), sys_), F.when(sys_.isNotNull(), dia)
 
 
 def parse_event_time(text: Column | str) -> Column:

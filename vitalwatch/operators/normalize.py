@@ -18,8 +18,8 @@ RAW_COLUMNS = [
     "event_time",
     "heart_rate",
     "temperature",
-    "systolic",
-    "diastolic",
+    "blood_pressure_systolic",
+    "blood_pressure_diastolic",
     "oxygen_saturation",
     "respiratory_rate",
     "contains_anomaly",
@@ -28,15 +28,16 @@ RAW_COLUMNS = [
 
 
 def iso_time_text(ts: Column) -> Column:
-    """ISO 8601 text of a timestamp (session time zone): fraction only when not a whole second."""
+    """ISO 8601 text of a timestamp in UTC, whatever the session's time zone: fraction only when not a whole second."""
+    ts = F.to_utc_timestamp(ts, F.current_timezone())
     whole = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
     fraction = F.date_format(ts, "SSSSSS")
     return F.when(F.unix_micros(ts) % 1_000_000 == 0, whole).otherwise(F.concat(whole, F.lit("."), fraction))
 
 
 def pressure_text(systolic: Column, diastolic: Column) -> Column:
-    """``systolic/diastolic`` with both halves truncated to whole numbers; null if either is missing."""
-    return F.concat(systolic.cast("long").cast("string"), F.lit("/"), diastolic.cast("long").cast("string"))
+    """``systolic/diastolic`` with both halves truncated to whole numbers; null if either is missing or no finite number."""
+    return F.concat(systolic.try_cast("long").cast("string"), F.lit("/"), diastolic.try_cast("long").cast("string"))
 
 
 def normalize_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -48,7 +49,7 @@ def normalize_readings(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         iso_time_text(F.col("event_time")).alias("timestamp"),
         one["heart_rate"],
         one["temperature"],
-        pressure_text(F.col("systolic"), F.col("diastolic")).alias("blood_pressure"),
+        pressure_text(F.col("blood_pressure_systolic"), F.col("blood_pressure_diastolic")).alias("blood_pressure"),
         one["oxygen_saturation"],
         one["respiratory_rate"],
         "contains_anomaly",

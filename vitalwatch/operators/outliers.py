@@ -389,13 +389,13 @@ def scored_frame(pdf: pd.DataFrame, nodes: pd.DataFrame | None, warmup: int) ->
     )
 
 
-def collect_model(model: DataFrame) -> pd.DataFrame:
+def collect_model(model: DataFrame, trees: int = DEFAULT_TREES) -> pd.DataFrame:
     """Brings a shared forest to the driver after checking its size bound.
 
-    A forest has at most ``trees * (2 * MAX_SAMPLES - 1)`` nodes, which the
+    A forest of ``trees`` trees has at most ``trees * (2 * MAX_SAMPLES - 1)`` nodes, which the
     check enforces before anything is collected.
     """
-    bound = DEFAULT_TREES * (2 * MAX_SAMPLES - 1)
+    bound = trees * (2 * MAX_SAMPLES - 1)
     n = model.count()
     if n > bound:
         raise ValueError(f"forest has {n} nodes, more than the {bound} a shared model may have")

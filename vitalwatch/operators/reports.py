@@ -211,11 +211,6 @@ def recent_alerts_for_patient(alerts: DataFrame, patient: Column | str, limit: i
     )
 
 
-def threshold_findings(readings: DataFrame, ranges: VitalRanges = DEFAULT_RANGES) -> DataFrame:
-    """Exploded threshold findings (seq, patient_id, pos, finding fields)."""
-    return explode_findings(readings, ranges)
-
-
 def report_alerts(readings: DataFrame, ranges: VitalRanges = DEFAULT_RANGES) -> DataFrame:
     """Graded threshold alerts with the columns the reports need."""
     return threshold_alerts(readings, ranges).select(

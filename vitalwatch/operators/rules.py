@@ -115,9 +115,15 @@ def _guard(vital: str, zero_is_missing: bool) -> Column:
     return guard
 
 
+def _pulse_pressure() -> Column:
+    """Systolic minus diastolic; exact unless the difference itself is beyond 64 bits."""
+    sys_, dia = F.col(SYS), F.col(DIA)
+    return F.coalesce(F.try_subtract(sys_, dia).cast("double"), sys_.cast("double") - dia.cast("double"))
+
+
 def _value(vital: str) -> Column:
     if vital == "pulse_pressure":
-        return F.col(SYS) - F.col(DIA)
+        return _pulse_pressure()
     if vital == "blood_pressure_systolic":
         return F.col(SYS)
     if vital == "blood_pressure_diastolic":
@@ -194,7 +200,7 @@ def _lookup_tables(ranges: VitalRanges):
 def findings_from_codes(codes: Column, ranges: VitalRanges = DEFAULT_RANGES) -> Column:
     """Finding structs of the fired codes, in code order."""
     vital, slot, reason, threshold, severity = _lookup_tables(ranges)
-    values = F.array(*[F.col(c).cast("double") if c != "pulse" else (F.col(SYS) - F.col(DIA)).cast("double")
+    values = F.array(*[F.col(c).cast("double") if c != "pulse" else _pulse_pressure()
                        for c in _VALUE_SLOTS])
 
     def lit_array(xs):

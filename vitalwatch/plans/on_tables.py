@@ -7,6 +7,7 @@ from the ``vital_ranges`` table.
 
 from __future__ import annotations
 
+import logging
 import os
 from datetime import datetime, timezone
 
@@ -21,6 +22,7 @@ from vitalwatch.operators import render as T
 from vitalwatch.operators import reports as R
 from vitalwatch.operators import rules as D
 from vitalwatch.operators import windows as W
+from vitalwatch.operators.normalize import normalize_readings as shape_readings
 from vitalwatch.operators.ordinal import key_ordinal
 from vitalwatch.plans import batch as B
 from vitalwatch.session import new_work_dir
@@ -31,6 +33,9 @@ from vitalwatch.sources import jsonl as J
 from vitalwatch.sources.tables import read_readings, read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def load_ranges(spark: SparkSession, base_dir: str) -> VitalRanges:
     return ranges_from_table(read_table(spark, base_dir, "vital_ranges"))
 
@@ -173,7 +178,17 @@ def top_issues_by_finding(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.top_issues_by_finding(_alerts(spark, base_dir), _findings(spark, base_dir))
 
 
+def _log_totals(spark: SparkSession, base_dir: str) -> None:
+    """Log what a report rests on: readings, readings with findings, alerts and alerted patients."""
+    totals = R.run_summary(_readings(spark, base_dir), load_ranges(spark, base_dir)).first()
+    log.info(
+        "%d readings, %d with findings, %d alerts for %d patients",
+        totals.n_readings, totals.n_with_findings, totals.n_alerts, totals.n_alerted_patients,
+    )
+
+
 def alert_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    _log_totals(spark, base_dir)
     return R.alert_report(_alerts(spark, base_dir))
 
 
@@ -261,6 +276,7 @@ def format_alert_message(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def finding_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    _log_totals(spark, base_dir)
     return T.finding_report(_alerts(spark, base_dir))
 
 
@@ -270,6 +286,11 @@ def filter_log_level(spark: SparkSession, base_dir: str, minimum: str = "INFO")
     )
 
 
+def normalize_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every raw measurement in the shape of a reading, with its id."""
+    return shape_readings(read_table(spark, base_dir, "raw_measurements"), keep=("measurement_id",))
+
+
 # --- windows ----------------------------------------------------------------
 
 def window_averages(spark: SparkSession, base_dir: str) -> DataFrame:

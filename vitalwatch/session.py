@@ -1,4 +1,4 @@
-"""Session helpers: the shared work folder and recommended settings."""
+"""Session helpers: the shared work folder."""
 
 from __future__ import annotations
 
@@ -7,15 +7,6 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings the jobs are designed for; callers may override any of them.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder, registered with the context for ``checkpoint()``.

@@ -4,7 +4,6 @@ from vitalwatch.sources.jsonl import (
     detect_json,
     ingest_vital_messages,
     parse_reading_json,
-    read_jsonl,
     scan_jsonl,
 )
 from vitalwatch.sources.tables import read_table, read_readings
@@ -13,7 +12,6 @@ __all__ = [
     "detect_json",
     "ingest_vital_messages",
     "parse_reading_json",
-    "read_jsonl",
     "read_readings",
     "read_table",
     "scan_jsonl",
