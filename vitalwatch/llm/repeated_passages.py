@@ -80,7 +80,10 @@ def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _compared(batch: pa.Table) -> pa.Table:
-    """Suffixes that share their core with a neighbour: the passage found, or ``found`` false if it stays short of PASSAGE."""
+    """Suffixes that share their core with a neighbour: the passage found, or ``found`` false if it stays short of PASSAGE.
+
+    ``settled`` says that no other partner could extend it, as it reaches as far as a suffix knows or its text goes.
+    """
     core = batch.column("core").to_numpy()
     sides = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint16).reshape(-1, 2 * SIDE)
     at = batch.column("at").to_numpy().astype(np.int64)
@@ -98,9 +101,12 @@ def _compared(batch: pa.Table) -> pa.Table:
             end[hit] = np.maximum(end[hit], at[hit] + CORE + right[long_enough])
             found[hit] = True
     # The neighbour of a task's first and last suffix may lie in another task.
-    if len(at):
-        alike[[0, -1]] = True
-    for name, values in (("start", start), ("end", end), ("found", found)):
+    edge = np.zeros(len(at), bool)
+    edge[[0, -1]] = True
+    alike |= edge
+    before, after = (sides[:, SIDE:] != 0).sum(1), (sides[:, :SIDE] != 0).sum(1)
+    settled = found & (start == at - before) & (end == at + CORE + after)
+    for name, values in (("start", start), ("end", end), ("found", found), ("settled", settled), ("edge", edge)):
         batch = batch.append_column(name, pa.array(values))
     return batch.filter(pa.array(alike)).combine_chunks()
 
@@ -145,11 +151,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     order = ["core", "sides", "doc_id", "at"]  # unlike copies, so one hot passage spreads over many tasks
     tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     near = suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    found = "doc_id long, at int, core long, sides binary, start long, end long, found boolean"
+    found = "doc_id long, at int, core long, sides binary, start long, end long, found boolean, settled boolean, edge boolean"
     near = written(near.mapInArrow(_neighbours, found), "neighbours")
     found = near.where("found").select("doc_id", "start", "end")
-    # Neighbours that share their core but no whole passage: look for other partners by every run around the core.
-    open_cores = near.groupBy("core").agg(F.bool_and("found").alias("settled"), F.count("*").alias("n")).where("n > 1 and not settled")
+    # Where another partner than the neighbours may share more, look for it by every run around the core.
+    open_cores = near.groupBy("core").agg(
+        F.bool_and("settled").alias("settled"), F.bool_or("edge").alias("edge"), F.count("*").alias("n")
+    )
+    open_cores = open_cores.where("not settled and (n > 2 or (n > 1 and edge))")
     runs = near.join(open_cores.select("core"), "core", "left_semi").select("doc_id", "at", "core", "sides")
     runs = written(runs.mapInArrow(_windows, "doc_id long, start long, name long").distinct(), "runs")
     twice = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")

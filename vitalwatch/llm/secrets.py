@@ -48,14 +48,14 @@ def random_stretches(text: str, limit: float) -> list[tuple[int, int]]:
     total, found = 0.0, []
     least = WINDOW * (math.log2(WINDOW) - limit) + 1e-9
     for k, c in enumerate(text):
-        n = counts.get(c, 0)
-        counts[c] = n + 1
-        total += _TERMS[n + 1] - _TERMS[n] if n < WINDOW else 0.0
         if k >= WINDOW:
             old = text[k - WINDOW]
             n = counts[old]
             counts[old] = n - 1
             total -= _TERMS[n] - _TERMS[n - 1]
+        n = counts.get(c, 0)
+        counts[c] = n + 1
+        total += _TERMS[n + 1] - _TERMS[n]
         if k >= WINDOW - 1 and total <= least:
             begin = k - WINDOW + 1
             if found and found[-1][1] >= begin:

@@ -22,6 +22,8 @@ GRAMS = (3, 4, 5)
 BUCKETS = 1 << 15
 #: The average runs over thousands of grams, so embeddings are read at this scale; the step of training; the pull towards zero.
 SCALE, RATE, DECAY = 100.0, 0.003, 3e-4
+#: Batches that even a small table is trained for.
+LEAST_STEPS = 600
 #: Labelled documents of each label that the model is fitted on, at most; every document is scored.
 SAMPLE = 3000
 
@@ -60,14 +62,14 @@ def _bag(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 
 class SubwordModel:
-    """One weight for each bucket, the product of its embedding with the softmax, and an offset."""
+    """One weight for each bucket, the product of its embedding with the softmax, an offset, and the share of label 1."""
 
-    def __init__(self, weights: np.ndarray, offset: float) -> None:
-        self.weights, self.offset = weights, offset
+    def __init__(self, weights: np.ndarray, offset: float, share: float) -> None:
+        self.weights, self.offset, self.share = weights, offset, share
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        """The probability of label 1 of every whole text; an empty one has that of the offset alone."""
-        out = np.zeros(len(texts))
+        """The probability of label 1 of every whole text; one without words has the share of label 1."""
+        out, blank = np.zeros(len(texts)), np.ones(len(texts), bool)
         for row, offsets, data in text_slices(texts):
             word, upto, owner, bucket = _word_grams(offsets, data)
             kinds = int(word.max(initial=-1)) + 1
@@ -75,10 +77,11 @@ class SubwordModel:
             grams = np.bincount(owner, minlength=kinds)[word]
             total, grams = np.append(0, np.cumsum(total))[upto], np.append(0, np.cumsum(grams))[upto]
             out[row : row + len(offsets) - 1] = np.diff(total) / np.maximum(np.diff(grams), 1)
-        return 1 / (1 + np.exp(-np.clip(out + self.offset, -50, 50)))
+            blank[row : row + len(offsets) - 1] = np.diff(grams) == 0
+        return np.where(blank, self.share, 1 / (1 + np.exp(-np.clip(out + self.offset, -50, 50))))
 
 
-def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights: np.ndarray, size: int = 4, epochs: int = 16, batch: int = 64) -> SubwordModel:
+def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights: np.ndarray, share: float, size: int = 4, epochs: int = 16, batch: int = 64) -> SubwordModel:
     """Fit embeddings of ``size`` numbers and the softmax over them jointly, with Adam and weighted rows."""
     random = np.random.default_rng(7)
     params = [random.normal(0, 0.1, (BUCKETS, size)), random.normal(0, 0.5, (size, 2)), np.zeros(2)]
@@ -86,7 +89,7 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights:
     means, squares = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     target = np.eye(2, dtype=np.float32)[toxic]
     step = 0
-    for _ in range(epochs):
+    for _ in range(max(epochs, LEAST_STEPS * batch // len(bags))):
         order = random.permutation(len(bags))
         for k in range(0, len(order), batch):
             rows = order[k : k + batch]
@@ -105,14 +108,14 @@ def train(bags: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, weights:
                 s += 0.01 * (g * g - s)
                 p -= RATE * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-7)
     gain = params[1][:, 1] - params[1][:, 0]
-    return SubwordModel(SCALE * (params[0] @ gain).astype(np.float64), float(params[2][1] - params[2][0]))
+    return SubwordModel(SCALE * (params[0] @ gain).astype(np.float64), float(params[2][1] - params[2][0]), share)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> SubwordModel:
     """Fit on at most ``sample`` labelled documents of each label, picked by a hash of doc_id, weighted back to their shares.
 
     ``labels`` has doc_id and toxic; null labels are left out. With no labelled
-    document, or one label only, the model scores every text with the share of label 1.
+    document, or one label only, every text scores near that label's 0 or 1, and 0 without any.
     """
     known = labels.where("toxic in (0, 1)").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max("toxic").cast("int").alias("toxic"))
     shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -131,15 +134,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Su
     rows = texts.mapInArrow(bags, "doc_id long, toxic int, buckets binary, shares binary").toArrow()
     order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
     toxic = rows["toxic"].to_numpy().astype(np.int64)[order]
+    share = shares.get(1, 0) / max(sum(shares.values()), 1)
     if len(np.unique(toxic)) < 2:
-        share = (shares.get(1, 0) + 0.5) / (sum(shares.values()) + 1)
-        return SubwordModel(np.zeros(BUCKETS), float(np.log(share / (1 - share))))
+        return SubwordModel(np.zeros(BUCKETS), 50.0 * (2 * share - 1), share)
     view = lambda cell, kind: np.frombuffer(cell.as_buffer(), kind)  # the collected table is read in place, not copied
     found = [(view(b, np.uint16), view(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"], strict=True)]
     found = [found[k] for k in order]
     weights = np.array([shares[t] for t in (0, 1)]) / np.bincount(toxic)
     weights = (weights / weights[toxic].mean() if len(toxic) else weights)[toxic].astype(np.float32)
-    return train(found, toxic, weights)
+    return train(found, toxic, weights, share)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
