@@ -131,18 +131,30 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Su
                 ["doc_id", "toxic", "buckets", "shares"],
             )
 
-    rows = texts.mapInArrow(bags, "doc_id long, toxic int, buckets binary, shares binary").toArrow()
-    order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
-    toxic = rows["toxic"].to_numpy().astype(np.int64)[order]
     share = shares.get(1, 0) / max(sum(shares.values()), 1)
-    if len(np.unique(toxic)) < 2:
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        rows = pa.Table.from_batches(batches)
+        order = np.argsort(rows["doc_id"].to_numpy(), kind="stable")
+        toxic = rows["toxic"].to_numpy().astype(np.int64)[order]
+        if len(np.unique(toxic)) < 2:
+            return
+        view = lambda cell, kind: np.frombuffer(cell.as_buffer(), kind)  # rows are read in place, not copied
+        found = [(view(b, np.uint16), view(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"], strict=True)]
+        weights = np.array([shares[t] for t in (0, 1)]) / np.bincount(toxic)
+        weights = (weights / weights[toxic].mean())[toxic].astype(np.float32)
+        model = train([found[k] for k in order], toxic, weights, share)
+        yield pa.RecordBatch.from_arrays([pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.offset])], ["weights", "offset"])
+
+    # The bounded sample meets in one task, which trains and returns the model alone.
+    rows = texts.mapInArrow(bags, "doc_id long, toxic int, buckets binary, shares binary").repartition(1)
+    model = rows.mapInArrow(fit, "weights binary, offset double").first()
+    if model is None:
         return SubwordModel(np.zeros(BUCKETS), 50.0 * (2 * share - 1), share)
-    view = lambda cell, kind: np.frombuffer(cell.as_buffer(), kind)  # the collected table is read in place, not copied
-    found = [(view(b, np.uint16), view(s, np.float32)) for b, s in zip(rows["buckets"], rows["shares"], strict=True)]
-    found = [found[k] for k in order]
-    weights = np.array([shares[t] for t in (0, 1)]) / np.bincount(toxic)
-    weights = (weights / weights[toxic].mean() if len(toxic) else weights)[toxic].astype(np.float32)
-    return train(found, toxic, weights, share)
+    return SubwordModel(np.frombuffer(bytes(model.weights)), model.offset, share)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
