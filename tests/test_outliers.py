@@ -126,3 +126,11 @@ def test_batch_monitor_per_patient_scope(spark, tmp_path):
     assert run.alerts.count() == flagged == run.totals["n_outliers"]
     assert run.totals["n_alerts"] == flagged
     assert run.totals["n_scored"] == Q.score_outliers_per_patient(spark, base).where("score is not null").count()
+
+
+def test_warmup_rows_equal_the_numbered_history(spark):
+    readings = Q._readings(spark, _base("sf0.001"))
+    full = O.with_history(readings).where("n <= 10")
+    warm = O.warmup_history(readings.repartition(5))
+    assert warm.schema["n"].dataType == full.schema["n"].dataType
+    pd.testing.assert_frame_equal(_by_seq(warm), _by_seq(full))

@@ -29,7 +29,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -107,6 +107,17 @@ def with_history(readings: DataFrame) -> DataFrame:
     return key_ordinal(feats, ["patient_id"], ["seq"])
 
 
+def warmup_history(readings: DataFrame, warmup: int = DEFAULT_WARMUP) -> DataFrame:
+    """The rows of ``with_history`` with ``n`` up to ``warmup``, without numbering the rest.
+
+    Spark keeps the first ``warmup`` rows per patient of every partition before it shuffles,
+    so a busy patient sends no more than that from each.
+    """
+    feats = readings.select("seq", "patient_id", *feature_columns())
+    first = feats.withColumn("n", F.row_number().over(Window.partitionBy("patient_id").orderBy("seq")))
+    return first.where(F.col("n") <= warmup).withColumn("n", F.col("n").cast("long"))
+
+
 def training_set(history: DataFrame, warmup: int = DEFAULT_WARMUP) -> DataFrame:
     """The first ``warmup`` rows of the first patient to reach ``warmup`` readings.
 

@@ -27,6 +27,7 @@ from vitalwatch.operators.ordinal import key_ordinal
 from vitalwatch.plans import batch as B
 from vitalwatch.session import new_work_dir
 from vitalwatch.sinks.alert_log import alert_log_entries, append_alert_log
+from vitalwatch.sinks import export as E
 from vitalwatch.sinks.jsonl import append_jsonl, read_archive
 from vitalwatch.sinks.jsonl import encode_messages as _encode
 from vitalwatch.sources import jsonl as J
@@ -226,12 +227,12 @@ def extract_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.training_set(O.with_history(_readings(spark, base_dir)))
+    return O.training_set(O.warmup_history(_readings(spark, base_dir)))
 
 
 def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The shared forest's node table (tree, node, feature, split, size, psi, cutoff)."""
-    return O.fit_shared_forest(O.training_set(O.with_history(_readings(spark, base_dir))))
+    return O.fit_shared_forest(training_set(spark, base_dir))
 
 
 def _shared_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -249,7 +250,7 @@ def outlier_results(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_forest_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.fit_patient_forests(O.with_history(_readings(spark, base_dir)))
+    return O.fit_patient_forests(O.warmup_history(_readings(spark, base_dir)))
 
 
 def score_outliers_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -378,6 +379,14 @@ def sink_jsonl_append(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_archive(spark, out)
 
 
+def export_alerts_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every threshold alert as exported to JSON and read back; the number exported is logged."""
+    out = new_work_dir(spark, "alert-export")
+    n = E.export_alerts_json(A.threshold_alerts(_readings(spark, base_dir), load_ranges(spark, base_dir)), out)
+    log.info("exported %d alerts", n)
+    return E.read_alert_export(spark, out)
+
+
 def sink_alert_log(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "alert-log")
     alerts = _alerts(spark, base_dir)

@@ -1,7 +1,7 @@
 """Sinks: JSON Lines archives, bus messages, the alert log and the alert export."""
 
 from vitalwatch.sinks.alert_log import LOGGER_NAME, alert_log_entries, append_alert_log
-from vitalwatch.sinks.export import export_alerts_json
+from vitalwatch.sinks.export import export_alerts_json, read_alert_export
 from vitalwatch.sinks.jsonl import append_jsonl, encode_messages, read_archive
 
 __all__ = [
@@ -11,5 +11,6 @@ __all__ = [
     "append_jsonl",
     "encode_messages",
     "export_alerts_json",
+    "read_alert_export",
     "read_archive",
 ]
