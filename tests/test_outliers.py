@@ -48,18 +48,17 @@ def test_scores_ignore_partitioning(spark):
     base = _base("sf0.001")
     readings = Q._readings(spark, base)
     model = O.collect_model(O.fit_shared_forest(O.training_set(O.with_history(readings))))
-    a = _by_seq(O.score_shared(O.with_history(readings), model))
-    b = _by_seq(O.score_shared(O.with_history(readings.repartition(7)), model))
+    a = _by_seq(O.score_shared(readings, model))
+    b = _by_seq(O.score_shared(readings.repartition(7), model))
     pd.testing.assert_frame_equal(a, b)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_per_patient_scores_match_brute_force(spark, folder):
     base = _base(folder)
-    history = O.with_history(Q._readings(spark, base))
-    models = O.fit_patient_forests(history)
-    got = _by_seq(O.score_per_patient(history, models))
-    small_blocks = _by_seq(O.score_per_patient(history, models, block_rows=3))
+    readings = Q._readings(spark, base)
+    got = _by_seq(O.score_per_patient(readings))
+    small_blocks = _by_seq(O.score_per_patient(readings, block_rows=30))
     pd.testing.assert_frame_equal(got, small_blocks)
 
     hist = _history_pd(spark, base)

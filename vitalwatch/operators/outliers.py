@@ -8,13 +8,10 @@ above the forest's cut-off are outliers. Two scopes:
 * ``shared``: one forest, fitted on the first patient to reach ``warmup``
   readings, scores every patient. The forest is a small bounded table
   (``n_trees`` trees of at most ``2^(depth+1) - 1`` nodes), so it is shipped
-  to every task and scoring is a ``mapInPandas`` over the readings with no
-  shuffle of them.
+  to every task and scoring is a projection.
 * ``patient``: one forest per patient, fitted on that patient's own warm-up
-  rows (a group of exactly ``warmup`` rows). Scoring co-groups readings with
-  their patient's forest on ``(patient_id, block)``, where ``block`` splits
-  each patient's history into runs of ``block_rows`` readings, so a very
-  busy patient is scored by many tasks, never by one.
+  rows. These travel to the readings on ``(patient_id, block)``, where
+  ``block`` splits a busy patient's readings, so that many tasks score them.
 
 Every random choice (row sample, split feature, split point) is a hash of
 the seed, the tree and the node, so the fitted forest does not depend on
@@ -43,7 +40,7 @@ from pyspark.sql.types import (
 
 from vitalwatch.functions.parsing import blood_pressure_parts
 from vitalwatch.operators.ordinal import key_ordinal
-from vitalwatch.schema import FEATURES, FINDINGS
+from vitalwatch.schema import FEATURES, FINDINGS, SNAPSHOT_FIELDS
 
 # The functions below run inside Python workers. Shipping them by value lets
 # executors run them without the package installed on every node.
@@ -401,64 +398,93 @@ def scored_frame(pdf: pd.DataFrame, nodes: pd.DataFrame | None, warmup: int) ->
 
 
 def collect_model(model: DataFrame, trees: int = DEFAULT_TREES) -> pd.DataFrame:
-    """Brings a shared forest to the driver after checking its size bound.
+    """Brings a shared forest to the driver, which raises an error beyond its size bound.
 
-    A forest of ``trees`` trees has at most ``trees * (2 * MAX_SAMPLES - 1)`` nodes, which the
-    check enforces before anything is collected.
+    A forest of ``trees`` trees has at most ``trees * (2 * MAX_SAMPLES - 1)`` nodes; no more
+    than one beyond that is collected.
     """
     bound = trees * (2 * MAX_SAMPLES - 1)
-    n = model.count()
-    if n > bound:
-        raise ValueError(f"forest has {n} nodes, more than the {bound} a shared model may have")
-    return model.toPandas()
+    nodes = model.limit(bound + 1).toPandas()
+    if len(nodes) > bound:
+        raise ValueError(f"forest has more than the {bound} nodes a shared model may have")
+    return nodes
 
 
-def score_shared(history: DataFrame, nodes: pd.DataFrame, warmup: int = DEFAULT_WARMUP) -> DataFrame:
-    """Scores every reading past its patient's warm-up with one shared forest.
+def with_eligibility(readings: DataFrame, warmup: int = DEFAULT_WARMUP) -> DataFrame:
+    """Adds ``scored``: whether a reading is its patient's ``warmup``-th or a later one, by seq."""
+    last = warmup_history(readings, warmup).where(F.col("n") == warmup)
+    last = last.select(F.col("patient_id").alias("_patient"), F.col("seq").alias("_from"))
+    joined = readings.join(last, F.col("patient_id").eqNullSafe(F.col("_patient")), "left")
+    return joined.withColumn("scored", F.coalesce(F.col("seq") >= F.col("_from"), F.lit(False))).drop("_patient", "_from")
 
-    The forest travels with the task closure; readings are not shuffled.
-    Readings before the warm-up keep a null score and are never outliers.
-    """
 
-    def run(batches):
-        for pdf in batches:
-            yield scored_frame(pdf, nodes if len(nodes) else None, warmup)
+def score_shared(
+    readings: DataFrame, nodes: pd.DataFrame, warmup: int = DEFAULT_WARMUP, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """seq, patient_id, ``keep``, score and is_outlier of every reading under one shared forest.
 
-    return history.select("seq", "patient_id", "n", *FEATURES).mapInPandas(run, SCORES_SCHEMA)
+    The forest travels with the task closure. Readings before the end of
+    their patient's warm-up have a null score and are never outliers. Rows are
+    dealt by seq before they are scored: walking all trees costs far more than
+    moving a row, and a busy patient would else be scored by few tasks.
+    """
+    x = F.struct(*feature_columns())
+    if len(nodes):
+        score = F.pandas_udf(lambda rows: pd.Series(score_matrix(rows[FEATURES].to_numpy(dtype=float), nodes)), "double")(x)
+        cutoff = float(nodes["cutoff"].iloc[0])
+    else:
+        score, cutoff = F.lit(None).cast("double"), 0.0
+    rows = _spread(with_eligibility(readings, warmup), "seq").select("seq", "patient_id", *keep, "scored", score.alias("score"))
+    rows = rows.withColumn("score", F.when(F.col("scored"), F.col("score")))
+    return rows.select("seq", "patient_id", *keep, "score", F.coalesce(F.col("score") > cutoff, F.lit(False)).alias("is_outlier"))
 
 
 def score_per_patient(
-    history: DataFrame,
-    models: DataFrame,
+    readings: DataFrame,
     warmup: int = DEFAULT_WARMUP,
+    n_trees: int = DEFAULT_TREES,
+    seed: int = DEFAULT_SEED,
+    contamination: float = DEFAULT_CONTAMINATION,
     block_rows: int = DEFAULT_BLOCK_ROWS,
 ) -> DataFrame:
-    """Scores each reading against its own patient's forest.
+    """seq, patient_id, score and is_outlier of every reading under its own patient's forest.
 
-    A patient's history is cut into blocks of ``block_rows`` consecutive
-    readings (by ``n``) and the patient's forest is copied once per block,
-    so every co-group holds at most ``block_rows`` readings and one forest.
-    Patients without a forest are scored null and never flagged.
+    The patient's warm-up rows travel to the readings and the forest is grown
+    there; it is the same wherever it is grown. Busy patients are dealt over
+    blocks of about ``block_rows`` readings by a hash of seq, each with its own
+    copy of the warm-up rows. Patients without a full warm-up have null scores.
     """
-    blocked = history.select(
-        "seq", "patient_id", "n", *FEATURES, F.floor((F.col("n") - 1) / block_rows).cast("long").alias("block")
-    )
-    blocks = history.groupBy("patient_id").agg(F.max("n").alias("_max"))
-    model_blocks = models.join(blocks, models["patient_id"].eqNullSafe(blocks["patient_id"])).select(
-        models["*"],
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_max") - 1) / block_rows).cast("long"))).alias(
-            "block"
-        ),
-    )
+    warm = warmup_history(readings, warmup)
+    patients = readings.groupBy("patient_id").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
+    busy = patients.where("blocks > 1").select(F.col("patient_id").alias("_patient"), "blocks")
 
-    def run(pdf: pd.DataFrame, nodes: pd.DataFrame) -> pd.DataFrame:
-        return scored_frame(pdf, nodes if len(nodes) else None, warmup)
+    def dealt(rows: DataFrame) -> DataFrame:
+        return rows.join(busy, F.col("patient_id").eqNullSafe(F.col("_patient")), "left").withColumn(
+            "blocks", F.coalesce("blocks", F.lit(1))
+        )
+
+    rows = dealt(readings.select("seq", "patient_id", *feature_columns()))
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("seq"), F.col("blocks")).cast("int")).drop("_patient", "blocks")
+    copies = dealt(warm).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    copies = copies.select("patient_id", "block", "seq", *FEATURES).toDF("owner", "part", "at", *FEATURES)
+
+    def run(pdf: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
+        out = pdf[["seq", "patient_id"]].copy()
+        score, cutoff = np.full(len(pdf), np.nan), np.inf
+        if len(train) == warmup and len(pdf):
+            nodes = fit_forest_frame(train.rename(columns={"at": "seq"}), n_trees, seed, contamination)
+            cutoff = nodes["cutoff"].iloc[0]
+            eligible = (pdf["seq"] >= train["at"].max()).to_numpy()
+            score[eligible] = score_matrix(pdf.loc[eligible, FEATURES].to_numpy(dtype=float), nodes)
+        out["score"] = score
+        out["is_outlier"] = score > cutoff
+        return out
 
     return (
-        _spread(blocked, "patient_id", "block")
+        _spread(rows, "patient_id", "block")
         .groupBy("patient_id", "block")
-        .cogroup(_spread(model_blocks, "patient_id", "block").groupBy("patient_id", "block"))
-        .applyInPandas(lambda a, b: run(a, b) if len(a) else scored_frame(a, None, warmup), SCORES_SCHEMA)
+        .cogroup(_spread(copies, "owner", "part").groupBy("owner", "part"))
+        .applyInPandas(run, "seq long, patient_id string, score double, is_outlier boolean")
     )
 
 
@@ -477,11 +503,12 @@ def statistical_finding() -> F.Column:
     ).cast(FINDINGS)
 
 
-def outlier_results(scores: DataFrame, readings: DataFrame) -> DataFrame:
-    """Detection results (seq, patient_id, timestamp, vitals, anomalies) for flagged readings."""
-    from vitalwatch.operators.rules import snapshot_expr
+#: Columns that results need besides a reading's score.
+RESULT_COLUMNS = ("timestamp", *SNAPSHOT_FIELDS)
+
 
-    flagged = scores.where("is_outlier").select("seq")
-    return readings.join(flagged, "seq", "left_semi").select(
-        "seq", "patient_id", "timestamp", snapshot_expr().alias("vitals"), statistical_finding().alias("anomalies")
+def outlier_results(scores: DataFrame) -> DataFrame:
+    """Detection results (seq, patient_id, timestamp, vitals, anomalies) for flagged readings scored with RESULT_COLUMNS."""
+    return scores.where("is_outlier").select(
+        "seq", "patient_id", "timestamp", F.struct(*SNAPSHOT_FIELDS).alias("vitals"), statistical_finding().alias("anomalies")
     )

@@ -337,3 +337,20 @@ def explode_findings(
         "f.threshold",
         "f.severity",
     )
+
+
+def vital_checks(readings: DataFrame, ranges: VitalRanges = DEFAULT_RANGES, keep: tuple[str, ...] = ()) -> DataFrame:
+    """seq, ``keep``, vital and severity: a row for each vital that a reading lets the rules check.
+
+    severity is that of the vital's worst finding, null if there is none.
+    """
+    fires: dict[str, dict[str, Column]] = {}
+    for tier in _tiers(ranges):
+        fires.setdefault(tier.vital, {})[tier.severity] = _tier_fires(tier, True)
+    checks = []
+    for vital, by_severity in fires.items():
+        severity = F.when(by_severity[HIGH], F.lit(HIGH)) if HIGH in by_severity else F.when(F.lit(False), F.lit(HIGH))
+        severity = severity.when(by_severity[MEDIUM], F.lit(MEDIUM))
+        checks.append(F.when(_guard(vital, True), F.struct(F.lit(vital).alias("vital"), severity.alias("severity"))))
+    checked = with_pressure(readings).select("seq", *keep, F.explode(F.array(*checks)).alias("c"))
+    return checked.where("c is not null").select("seq", *keep, "c.vital", "c.severity")

@@ -16,18 +16,22 @@ from pyspark.sql import functions as F
 
 from vitalwatch.config import VitalRanges, ranges_from_table
 from vitalwatch.operators import alerts as A
+from vitalwatch.operators import histories as H
 from vitalwatch.operators import outliers as O
 from vitalwatch.operators import profiling as P
 from vitalwatch.operators import render as T
 from vitalwatch.operators import reports as R
 from vitalwatch.operators import rules as D
 from vitalwatch.operators import windows as W
+from vitalwatch.operators.evaluation import evaluate_detectors as evaluate
+from vitalwatch.operators.feeds import audit_message_feed as audit_feed
 from vitalwatch.operators.normalize import normalize_readings as shape_readings
 from vitalwatch.operators.ordinal import key_ordinal
 from vitalwatch.plans import batch as B
 from vitalwatch.session import new_work_dir
 from vitalwatch.sinks.alert_log import alert_log_entries, append_alert_log
 from vitalwatch.sinks import export as E
+from vitalwatch.sinks.archive import curate_readings as curate
 from vitalwatch.sinks.jsonl import append_jsonl, read_archive
 from vitalwatch.sinks.jsonl import encode_messages as _encode
 from vitalwatch.sources import jsonl as J
@@ -217,11 +221,6 @@ def history_ordinal(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- statistical outliers --------------------------------------------------------
 
-def _history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The numbered feature history; fitting and scoring both read its checkpointed rows."""
-    return O.with_history(_readings(spark, base_dir))
-
-
 def extract_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.extract_features(_readings(spark, base_dir))
 
@@ -235,18 +234,13 @@ def fit_isolation_forest(spark: SparkSession, base_dir: str) -> DataFrame:
     return O.fit_shared_forest(training_set(spark, base_dir))
 
 
-def _shared_scores(spark: SparkSession, base_dir: str) -> DataFrame:
-    history = _history(spark, base_dir)
-    model = O.collect_model(O.fit_shared_forest(O.training_set(history)))
-    return O.score_shared(history, model)
-
-
-def score_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _shared_scores(spark, base_dir)
+def score_outliers(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    model = O.collect_model(fit_isolation_forest(spark, base_dir))
+    return O.score_shared(_readings(spark, base_dir), model, keep=keep)
 
 
 def outlier_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    return O.outlier_results(_shared_scores(spark, base_dir), _readings(spark, base_dir))
+    return O.outlier_results(score_outliers(spark, base_dir, keep=O.RESULT_COLUMNS))
 
 
 def fit_forest_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,8 +248,14 @@ def fit_forest_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_outliers_per_patient(spark: SparkSession, base_dir: str) -> DataFrame:
-    history = _history(spark, base_dir)
-    return O.score_per_patient(history, O.fit_patient_forests(history))
+    return O.score_per_patient(_readings(spark, base_dir))
+
+
+def evaluate_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many labelled and unlabelled readings past the warm-up each detector flags, per labelled vital."""
+    readings = _readings(spark, base_dir)
+    model = O.collect_model(fit_isolation_forest(spark, base_dir))
+    return evaluate(readings, model, load_ranges(spark, base_dir))
 
 
 # --- text ------------------------------------------------------------------
@@ -292,6 +292,25 @@ def normalize_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return shape_readings(read_table(spark, base_dir, "raw_measurements"), keep=("measurement_id",))
 
 
+# --- patient histories and feeds ---------------------------------------------
+
+def vital_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.vital_episodes(_readings(spark, base_dir), load_ranges(spark, base_dir))
+
+
+def review_clinician_findings(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.review_observations(read_table(spark, base_dir, "clinician_findings"), _readings(spark, base_dir), load_ranges(spark, base_dir))
+
+
+def audit_message_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return audit_feed(read_table(spark, base_dir, "vital_messages"))
+
+
+def curate_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    out = new_work_dir(spark, "curated")
+    return curate(_readings(spark, base_dir), os.path.join(out, "readings"), os.path.join(out, "undated"))
+
+
 # --- windows ----------------------------------------------------------------
 
 def window_averages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -363,16 +382,6 @@ def batch_outlier_monitor(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.batch_outlier_monitor(_readings(spark, base_dir), out, log_time=DEFAULT_LOG_TIME).alerts
 
 
-def ingest_vital_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    out = new_work_dir(spark, "ingest")
-    return B.ingest_messages(
-        read_table(spark, base_dir, "vital_messages"),
-        os.path.join(out, "readings"),
-        os.path.join(out, "quarantine"),
-        os.path.join(out, "staging"),
-    )
-
-
 def sink_jsonl_append(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_work_dir(spark, "archive")
     append_jsonl(_readings(spark, base_dir), out)

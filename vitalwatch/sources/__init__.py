@@ -2,7 +2,6 @@
 
 from vitalwatch.sources.jsonl import (
     detect_json,
-    ingest_vital_messages,
     parse_reading_json,
     scan_jsonl,
 )
@@ -10,7 +9,6 @@ from vitalwatch.sources.tables import read_table, read_readings
 
 __all__ = [
     "detect_json",
-    "ingest_vital_messages",
     "parse_reading_json",
     "read_readings",
     "read_table",
