@@ -12,8 +12,9 @@ from vitalwatch.operators.rules import check_pulse_pressure
 from vitalwatch.plans import on_tables as Q
 from vitalwatch.schema import READING_FIELDS, READINGS_TABLE_SCHEMA
 from vitalwatch.sinks.jsonl import encode_messages
-from vitalwatch.sources.jsonl import detect_json, ingest_vital_messages, scan_jsonl
+from vitalwatch.sources.jsonl import detect_json, scan_jsonl
 from vitalwatch.sources.tables import read_readings
+from vitalwatch.streaming import jobs as J
 
 BODIES = {
     '{"patient_id": "a", "heart_rate": 72.5}': "a",
@@ -31,11 +32,14 @@ BODIES = {
 }
 
 
-def test_a_body_is_exactly_one_object(spark):
+def test_a_body_is_exactly_one_object(spark, tmp_path):
     messages = spark.createDataFrame([(k, b) for k, b in enumerate(BODIES)], "msg_id long, body string")
     wanted = dict(enumerate(BODIES.values()))
     assert {r.msg_id: r.patient_id for r in scan_jsonl(messages).collect()} == wanted
-    readings, quarantine = ingest_vital_messages(messages)
+    lines = messages.selectExpr("msg_id", "'a' as source_file", "msg_id as line_no", "body")
+    lines.write.parquet(str(tmp_path / "arriving"))
+    J.run_to_end(J.ingest_messages(spark, str(tmp_path / "arriving"), str(tmp_path / "out"), files=100))
+    readings, quarantine = J.read_ingested(spark, str(tmp_path / "out"))
     assert {r.msg_id for r in readings.collect()} == {k for k, v in wanted.items() if v}
     assert {r.msg_id for r in quarantine.collect()} == {k for k, v in wanted.items() if not v}
     assert {r.msg_id for r in detect_json(messages).collect() if "error" in json.loads(r.result)} == {k for k, v in wanted.items() if not v}
