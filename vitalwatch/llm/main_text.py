@@ -62,9 +62,33 @@ LABELLED = """
  5 0.80  6 1.00  4 1.00 0 0 0
  2 1.00  1 1.00  3 1.00 0 0 0
  4 0.00  2 1.00  3 1.00 0 0 0
- 5 0.00  4 0.00  6 0.00 0 0 0
  3 0.00 30 0.00  2 1.00 0 0 0
  8 0.00  6 0.50  0 0.00 0 0 0
+ 5 0.00  4 0.00  6 0.00 0 0 1
+60 0.00 50 0.00  0 0.00 0 0 1
+99 0.00  0 0.00  0 0.00 0 0 1
+ 9 0.00  0 0.00  0 0.00 0 0 1
+ 8 0.00 40 0.00  0 0.00 0 0 1
+ 7 0.00  6 0.00  0 0.00 0 0 1
+ 8 0.00  1 1.00  0 0.00 0 0 1
+ 3 0.00  1 1.00  0 0.00 0 0 1
+ 3 0.00  0 0.00  0 0.00 0 0 1
+45 0.00 30 0.00  1 1.00 0 0 1
+12 0.00 40 0.00  2 1.00 0 0 1
+ 6 0.00 40 0.00  1 1.00 0 0 1
+60 0.00  9 1.00 50 0.00 0 0 1
+30 0.00  9 1.00  0 0.00 0 0 1
+30 0.00 12 1.00  6 1.00 0 0 1
+ 5 0.00  3 1.00 40 0.00 0 0 1
+ 4 0.00  9 1.00  6 0.00 0 0 1
+70 0.00  1 1.00  1 1.00 0 0 1
+50 0.00  2 1.00  0 0.00 0 0 1
+ 3 0.00  0 0.00 55 0.00 0 0 1
+ 2 0.00  1 1.00 40 0.00 0 0 1
+ 1 0.00 60 0.00 50 0.00 0 0 1
+ 4 0.00 45 0.00 30 0.00 0 0 1
+ 5 0.00 40 0.00  0 0.00 0 0 1
+ 2 0.00  3 0.00  1 0.00 0 0 1
 """
 
 
@@ -124,7 +148,7 @@ class _Blocks(HTMLParser):
 def page_blocks(html: str | None) -> list[list]:
     """[text, linked words, in furniture, in an article] of each text block, in page order; null has none."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed((html or "").removesuffix("<"))  # a page cut off there has begun a tag, not a text
     parser.close()
     return parser.blocks
 
