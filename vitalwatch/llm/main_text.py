@@ -12,6 +12,7 @@ import functools
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -28,8 +29,33 @@ _FURNITURE_NAME = re.compile(
     r"comments?|respond|disqus|share|social|related|newsletter|subscribe|widget|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that say what a layout has or lacks, not what the element is, and names of elements whose articles are replies or teasers.
+_LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S+", re.IGNORECASE)
+_ASIDE_NAME = re.compile(r"(?<!\S)(?:(?:\S*[_-])?comments?(?:[_-](?:area|list|section))?|respond|disqus\S*|related\S*)(?!\S)", re.IGNORECASE)
+_ASIDE = frozenset("nav footer aside menu dialog".split())
 _SPACE = re.compile(r"\s+")
 
+#: What may stand in a head; any other element ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta title noscript noframes script style template".split())
+_ENDS_P = frozenset(
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr "
+    "li main menu nav ol p pre search section summary table ul".split()
+)
+_CELLS, _ROWS = frozenset("td th caption colgroup".split()), frozenset("tr td th caption colgroup".split())
+_PARTS = _ROWS | frozenset("thead tbody tfoot".split())
+#: Elements that a start tag ends if their own end tag was left out, and those that it doesn't reach out of.
+_IMPLIED = {
+    "body": (frozenset(["head"]), frozenset()),
+    "li": (frozenset(["li"]), frozenset("ul ol menu dir table td th article section".split())),
+    **dict.fromkeys(("dt", "dd"), (frozenset(["dt", "dd"]), frozenset("dl ul ol table td th article section".split()))),
+    **dict.fromkeys(("td", "th"), (_CELLS, frozenset(["tr", "table"]))),
+    "tr": (_ROWS, frozenset(["table"])),
+    **dict.fromkeys(("thead", "tbody", "tfoot"), (_PARTS, frozenset(["table"]))),
+    "option": (frozenset(["option"]), frozenset("select datalist optgroup".split())),
+    "optgroup": (frozenset(["option", "optgroup"]), frozenset(["select"])),
+}
+_P = frozenset(["p"]), frozenset("button object template table caption td th".split())
+
 #: words, link share, words before, link share before, words after, link share after, in furniture, in an article; kept
 LABELLED = """
 60 0.00  8 0.00 45 0.00 0 1 1
@@ -92,34 +118,71 @@ LABELLED = """
 """
 
 
+class _Open(NamedTuple):
+    """An open element; all but the tag also hold for what is inside it."""
+
+    tag: str = ""
+    silent: bool = False
+    furniture: int = 0  # number of the innermost furniture element, 0 for none
+    article: int = 0  # the same for article and main elements
+    aside: bool = False
+
+
 class _Blocks(HTMLParser):
-    """Collects [text, linked characters, in furniture, in an article] of each block."""
+    """Collects (text, linked words, furniture element, article element) of each block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[list] = []
+        self.blocks: list[tuple[str, int, int, int]] = []
         self.parts: list[str] = []
         self.linked = 0
-        self.open: list[tuple[str, bool, bool, bool]] = []  # tag, silent, furniture, main: of the element or one around it
+        self.open: list[_Open] = []
+        self.around = [0]  # of each furniture element, the one around it
+        self.articles = [_Open()]
 
     def _end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, _, furniture, main = self.open[-1] if self.open else ("", False, False, False)
-            self.blocks.append([text, self.linked, furniture, main])
+            inside = self.open[-1] if self.open else _Open()
+            self.blocks.append((text, self.linked, inside.furniture, inside.article))
         self.parts, self.linked = [], 0
 
+    def _end_implied(self, ended: frozenset[str], borders: frozenset[str]) -> None:
+        """End the outermost of the ``ended`` elements that are open within the nearest border."""
+        last = None
+        for k in range(len(self.open) - 1, -1, -1):
+            if self.open[k].tag in borders:
+                break
+            if self.open[k].tag in ended:
+                last = k
+        if last is not None:
+            del self.open[last:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self._end_block()
         elif tag == "br":
             self.parts.append(" ")
+        if self.open and self.open[-1].tag == "head" and tag not in _IN_HEAD:
+            self.open.pop()
+        if tag in _ENDS_P:
+            self._end_implied(*_P)
+        if tag in _IMPLIED:
+            self._end_implied(*_IMPLIED[tag])
         if tag in VOID:
             return
-        _, silent, furniture, main = self.open[-1] if self.open else ("", False, False, False)
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        own = tag not in ("html", "body", "article", "main") and (tag in FURNITURE or bool(named and _FURNITURE_NAME.search(named)))
-        self.open.append((tag, silent or tag in SILENT, furniture or own, main or tag in MAIN))
+        _, silent, furniture, article, aside = self.open[-1] if self.open else _Open()
+        named = _LAYOUT_NAME.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
+        if tag not in ("html", "body", "article", "main") and (tag in FURNITURE or _FURNITURE_NAME.search(named)):
+            self.around.append(furniture)
+            furniture = len(self.around) - 1
+        if tag not in ("html", "body", "main"):
+            aside = aside or tag in _ASIDE or bool(_ASIDE_NAME.search(named))
+        if tag in MAIN:
+            article = len(self.articles)
+        self.open.append(_Open(tag, silent or tag in SILENT, furniture, article, aside))
+        if tag in MAIN:
+            self.articles.append(self.open[-1])
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)  # a slash closes nothing in HTML
@@ -128,29 +191,55 @@ class _Blocks(HTMLParser):
         if tag not in INLINE:
             self._end_block()
         for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k][0] == tag:
+            if self.open[k].tag == tag:
                 del self.open[k:]
                 return
-            if tag in INLINE and self.open[k][0] not in INLINE:
+            if tag in INLINE and self.open[k].tag not in INLINE:
                 return
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][1]):
+        if self.open and self.open[-1].tag == "head" and data.strip():
+            self.open.pop()
+        if not (self.open and self.open[-1].silent):
             self.parts.append(data)
-            if any(o[0] == "a" for o in self.open):
+            if any(o.tag == "a" for o in self.open):
                 self.linked += len(data.split())
 
     def close(self) -> None:
         super().close()
         self._end_block()
 
+    def wrappers(self) -> set[int]:
+        """The furniture elements around the page's main article, and 0.
+
+        That article has more words of its own than any other, and than all
+        text outside articles and furniture; replies and teasers don't count.
+        """
+        own, free = [0] * len(self.articles), 0
+        for text, linked, furniture, article in self.blocks:
+            words = max(len(text.split()) - linked, 0)
+            if article and furniture == self.articles[article].furniture and not self.articles[article].aside:
+                own[article] += words
+            elif not article and not furniture:
+                free += words
+        most = max(range(len(own)), key=own.__getitem__)
+        found, k = {0}, self.articles[most].furniture if own[most] > free else 0
+        while k:
+            found.add(k)
+            k = self.around[k]
+        return found
+
 
 def page_blocks(html: str | None) -> list[list]:
-    """[text, linked words, in furniture, in an article] of each text block, in page order; null has none."""
+    """[text, linked words, in furniture, in an article] of each text block, in page order; null has none.
+
+    What wraps the page's main article is no furniture, whatever its name.
+    """
     parser = _Blocks()
     parser.feed((html or "").removesuffix("<"))  # a page cut off there has begun a tag, not a text
     parser.close()
-    return parser.blocks
+    wrappers = parser.wrappers()
+    return [[text, linked, furniture not in wrappers, article > 0] for text, linked, furniture, article in parser.blocks]
 
 
 def _features(blocks: list[list]) -> np.ndarray:
