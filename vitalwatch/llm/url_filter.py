@@ -19,7 +19,9 @@ from vitalwatch.llm.native import fold_ascii
 
 #: (verdict, host, path): a rule fits its host and all subdomains where the path starts like its own.
 HOST_RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
-_LABEL = "label="
+_LABEL, _SOURCE = "label=", "source="
+#: Labelled URLs that must hold a combination; fewer agree by chance too often.
+LEAST_URLS = 10
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -53,16 +55,25 @@ def url_tokens(url: Column) -> Column:
 
 
 def mine_rules(judged: DataFrame, support: float = 0.01, confidence: float = 0.9) -> list[tuple[frozenset[str], str, float]]:
-    """(tokens, label, confidence) mined from all of ``judged`` (url, label); the surest and shortest first.
+    """(tokens, label, confidence) mined from the labelled URLs of ``judged`` (url, label, source); the surest and shortest first.
 
-    A URL without a label speaks against every combination in it, so what holds
-    for the judged few is not carried over to the rest. A combination is left out if part of it already says the same as surely. The
-    least support bounds how many there can be, whatever the number of URLs.
+    ``source`` names what gave the label. A combination whose URLs nearly all
+    have one source only repeats it, and where that source ends nothing is known
+    about the combination; so it becomes a rule only if several sources agree,
+    on LEAST_URLS at least. A combination is left out if part of it already says
+    the same as surely. The least support bounds how many there can be, whatever the number of URLs.
     """
-    label = F.when(F.col("label").isNull(), F.array().cast("array<string>")).otherwise(F.array(F.concat(F.lit(_LABEL), "label")))
-    items = judged.where("url is not null").select(F.concat(url_tokens(F.col("url")), label).alias("items"))
-    rules = FPGrowth(minSupport=support, minConfidence=confidence).fit(items).associationRules
-    rules = rules.where(F.col("consequent")[0].startswith(_LABEL)).select("antecedent", "consequent", "confidence").collect()
+    marks = F.array(F.concat(F.lit(_LABEL), "label"), F.concat(F.lit(_SOURCE), "source"))
+    items = judged.where("url is not null and label is not null and source is not null").select(F.concat(url_tokens(F.col("url")), marks).alias("items"))
+    count = items.count()
+    if count < LEAST_URLS:
+        return []
+    mined = FPGrowth(minSupport=max(support, LEAST_URLS / count), minConfidence=confidence).fit(items).associationRules
+    plain = ~F.exists("antecedent", lambda t: t.startswith(_LABEL) | t.startswith(_SOURCE))
+    mined = mined.where(plain & (F.col("consequent")[0].startswith(_LABEL) | F.col("consequent")[0].startswith(_SOURCE)))
+    mined = mined.select("antecedent", "consequent", "confidence").collect()
+    repeated = {frozenset(r.antecedent) for r in mined if r.consequent[0].startswith(_SOURCE)}
+    rules = [r for r in mined if r.consequent[0].startswith(_LABEL) and frozenset(r.antecedent) not in repeated]
     found = sorted((-r.confidence, len(r.antecedent), sorted(r.antecedent), r.consequent[0][len(_LABEL) :]) for r in rules)
     kept: list[tuple[frozenset[str], str, float]] = []
     for sure, _, tokens, label in found:
@@ -91,12 +102,12 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = HOST_RU
     """(page_id, host, path, rule, verdict) of every row of ``pages`` (page_id, url, any others).
 
     Explicit rules decide first. Their decisions are the labels from which token
-    rules are mined over all URLs, and those decide the rest; a URL that no rule
-    knows is allowed. Null and malformed URLs have no tokens.
+    rules are mined, and those decide the rest; a URL that no rule knows is
+    allowed. Null and malformed URLs have no tokens.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), path.alias("path"))
     rows = rows.withColumn("fits", longest_rule(F.col("host"), F.col("path"), tuple(rules)))
-    mined = mine_rules(rows.select("url", F.col("fits.verdict").alias("label")))
+    mined = mine_rules(rows.select("url", F.col("fits.verdict").alias("label"), F.col("fits.rule").alias("source")))
     said = judge_by_tokens(url_tokens(F.col("url")), mined)
     return rows.select("page_id", "host", "path", "fits.rule", F.coalesce("fits.verdict", said).alias("verdict"))
