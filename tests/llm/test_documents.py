@@ -5,12 +5,15 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitalwatch.llm.decontamination import benchmark_passages, without_benchmark
 from vitalwatch.llm.near_duplicates import near_duplicates, one_of_each_group
 from vitalwatch.llm.quality import judge_quality, text_statistics
 from vitalwatch.llm.repeated_passages import repeated_passages
+from vitalwatch.llm.words import word_slices
 
 SCHEMA = "doc_id long, text string, kept string, component_id string, version string, n long"
 
@@ -68,6 +71,18 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 2]
 
 
+def test_words_with_similar_hashes_end_a_passage(spark):
+    names = [f"w{k}" for k in range(3000)]
+    part = next(word_slices(pa.array([" ".join(names)])))
+    seen, alike = {}, None
+    for name, code in zip(names, (part.hashes() >> np.uint64(49)).tolist(), strict=True):
+        alike = alike or (code in seen and (seen[code], name))
+        seen[code] = name
+    shared = " ".join(f"s{k}" for k in range(49))
+    docs = [(k, f"{shared} {word} end{k}") for k, word in enumerate(alike)]
+    assert repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).count() == 0
+
+
 def test_repeated_passages_match_brute_force(spark, texts):
     every = [words(t) for t in texts]
     seen = Counter(tuple(w[k : k + 50]) for w in every for k in range(len(w) - 49))

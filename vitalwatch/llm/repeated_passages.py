@@ -5,7 +5,7 @@ says so: at the smallest word hash of a window. A repeated passage of
 PASSAGE words therefore has a retained suffix within its first words, at the
 same place in every copy. The suffixes are sorted over the cluster and
 neighbours compared: equal beginnings are extended to the left and right
-through the words around them, which each suffix carries as short codes.
+through the words around them, which each suffix carries as codes of 32 bits.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _suffixes(part: WordSlice) -> tuple[np.ndarray, ...]:
     """(row, word position, hash of the next CORE words, codes of SIDE words on each side) of the retained suffixes."""
     words = part.hashes()
     cores = window_hashes(words, CORE)
-    codes = np.concatenate([np.zeros(SIDE, np.uint16), (words >> np.uint64(48)).astype(np.uint16), np.zeros(SIDE, np.uint16)])
+    codes = np.concatenate([np.zeros(SIDE, np.uint32), (words >> np.uint64(32)).astype(np.uint32), np.zeros(SIDE, np.uint32)])
     rows = np.repeat(np.arange(len(part.first) - 1), np.diff(part.first))
     at = _retained(words)
     at = at[at + CORE <= len(words)]
@@ -49,7 +49,7 @@ def _suffixes(part: WordSlice) -> tuple[np.ndarray, ...]:
     left = np.where(at[:, None] - step >= begin[:, None], codes[at[:, None] - step + SIDE] | 1, 0)
     after = at[:, None] + CORE - 1 + step
     right = np.where(after < end[:, None], codes[np.minimum(after, len(words)) + SIDE] | 1, 0)
-    return rows[at], at - begin, cores[at], np.concatenate([right, left], 1).astype(np.uint16)
+    return rows[at], at - begin, cores[at], np.concatenate([right, left], 1).astype(np.uint32)
 
 
 def passage_suffixes(docs: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def passage_suffixes(docs: DataFrame) -> DataFrame:
                         batch.column(0).take(pa.array(rows + part.row)),
                         pa.array(at, pa.int32()),
                         pa.array(cores.view(np.int64)),
-                        pa.FixedSizeBinaryArray.from_buffers(pa.binary(4 * SIDE), len(at), [None, pa.py_buffer(sides.tobytes())]).cast(pa.binary()),
+                        pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * SIDE), len(at), [None, pa.py_buffer(sides.tobytes())]).cast(pa.binary()),
                     ],
                     ["doc_id", "at", "core", "sides"],
                 )
@@ -85,7 +85,7 @@ def _compared(batch: pa.Table) -> pa.Table:
     ``settled`` says that no other partner could extend it, as it reaches as far as a suffix knows or its text goes.
     """
     core = batch.column("core").to_numpy()
-    sides = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint16).reshape(-1, 2 * SIDE)
+    sides = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint32).reshape(-1, 2 * SIDE)
     at = batch.column("at").to_numpy().astype(np.int64)
     start, end, alike = at.copy(), at + CORE, np.zeros(len(at), bool)
     found = np.zeros(len(at), bool)
@@ -126,7 +126,7 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if not batch.num_rows:
             continue
-        sides = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint16).reshape(-1, 2 * SIDE)
+        sides = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint32).reshape(-1, 2 * SIDE)
         core, at = batch.column(2).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.int64)
         for left in range(SIDE + 1):
             words = np.concatenate([sides[:, : SIDE - left], sides[:, SIDE : SIDE + left]], 1).astype(np.uint64)
@@ -142,9 +142,10 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start_word, end_word) of every stretch of ``docs`` (doc_id, text, any others) that occurs elsewhere too.
 
-    A stretch is a union of runs of at least PASSAGE words, compared exactly,
-    that occur at least twice over all texts; end_word is exclusive. Null and
-    short texts, and rows without a doc_id, have none. Rows that repeat a
+    A stretch is a union of runs of at least PASSAGE words that occur at least
+    twice over all texts; end_word is exclusive. Words are compared by hashes:
+    two different ones beside a core count as equal once in 2**31 pairs. Null
+    and short texts, and rows without a doc_id, have none. Rows that repeat a
     doc_id repeat its passages.
     """
     suffixes = passage_suffixes(docs)
