@@ -71,6 +71,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or 0) for r in kept) == [0, 0, 1, 2]
 
 
+def test_different_texts_of_one_id_stay(spark):
+    story, other = (" ".join(f"{w}{k}" for k in range(40)) for w in "ab")
+    rows = [(1, story), (1, other), (1, other), (1, None), (2, other), (3, story), (3, "short text of its own"), (4, "one more text")]
+    kept = one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", story, other, "short text of its own", "one more text"])
+
+
 def test_words_with_similar_hashes_end_a_passage(spark):
     names = [f"w{k}" for k in range(3000)]
     part = next(word_slices(pa.array([" ".join(names)])))

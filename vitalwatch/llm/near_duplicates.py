@@ -175,11 +175,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
 
 
 def one_of_each_group(docs: DataFrame, **settings) -> DataFrame:
-    """``docs`` without near-duplicates: the kept document of each group, one row for each doc_id, and rows without a doc_id."""
-    kept = near_duplicates(docs, **settings).where("kept and doc_id is not null").select("doc_id").distinct()
-    rows = docs.join(kept, "doc_id", "left_semi")
-    turn = "turn_of_row"
-    while turn in docs.columns:
-        turn += "_"
-    rows = rows.withColumn(turn, F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))).where(F.col(turn) == 1)
+    """``docs`` without near-duplicates: the kept document of each group, and rows without a doc_id.
+
+    Of rows that repeat both doc_id and text one stays. Different texts of one
+    doc_id are documents of their own.
+    """
+    names = []
+    for name in ("document_of_row", "turn_of_row", "shared_id"):
+        while name in docs.columns:
+            name += "_"
+        names.append(name)
+    document, turn, shared = names
+    named, text_hash = docs.where("doc_id is not null"), F.xxhash64("text")
+    several = named.groupBy("doc_id").agg(F.min(text_hash).alias("low"), F.max(text_hash).alias("high")).where("low != high")
+    several = written(several.select(F.col("doc_id").alias(shared)), "shared_ids")
+    # Above all usual ids, so that a group still keeps its smallest doc_id.
+    apart = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    rows = named.join(several, F.col("doc_id") == F.col(shared), "left")
+    rows = rows.withColumn(document, F.when(F.col(shared).isNull(), F.col("doc_id").cast("long")).otherwise(apart))
+    kept = near_duplicates(rows.select(F.col(document).alias("doc_id"), "text"), **settings).where("kept")
+    rows = rows.join(kept.select(F.col("doc_id").alias(document)).distinct(), document, "left_semi")
+    rows = rows.withColumn(turn, F.row_number().over(Window.partitionBy(document).orderBy("text"))).where(F.col(turn) == 1)
     return rows.select(docs.columns).unionByName(docs.where("doc_id is null"))
