@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from vitalwatch.llm.decontamination import benchmark_passages, without_benchmark
+from vitalwatch.llm.decontamination import _fingerprints, benchmark_passages, without_benchmark
 from vitalwatch.llm.near_duplicates import near_duplicates, one_of_each_group
 from vitalwatch.llm.quality import judge_quality, text_statistics
 from vitalwatch.llm.repeated_passages import repeated_passages
@@ -119,6 +119,11 @@ def test_benchmark_passages_match_brute_force(spark, texts):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in wanted}
 
 
+def test_fingerprints_of_very_long_items(spark):
+    hashes = spark.range(70_000).selectExpr("1 as item", "if(id % 3 = 0, 5L, -2L) as h")
+    assert _fingerprints(hashes, ["item"]).first().fingerprint == -2
+
+
 def test_text_statistics_match_brute_force(spark, texts):
     for r in text_statistics(table(spark, [*texts, "# a|b\n# a|b\n\n \n", "é\u00a0x <b>"])).collect():
         text = [*texts, "# a|b\n# a|b\n\n \n", "é\u00a0x <b>"][r.doc_id] or ""

@@ -21,7 +21,7 @@ SHINGLE = 5
 RADIUS = 23
 #: Shingles of items up to this number travel to every task; beyond it Spark shuffles both sides.
 BROADCAST_ROWS = 1_000_000
-_LANES = 0x0001000100010001
+_LANES = 0x0000000100000001
 
 
 def _shingles(text: str) -> Column:
@@ -31,15 +31,15 @@ def _shingles(text: str) -> Column:
 def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
     """The 64-bit SimHash of each group's shingles (column h): bit k is set if it is in most of them.
 
-    One sum counts four bits at once, in lanes of 16 bits, so groups of up to 65,535 shingles fit.
+    One sum counts two bits at once, in lanes of 32 bits, so groups of up to 2**31 - 1 shingles fit.
     """
-    lanes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"lane{k}") for k in range(16)]
+    lanes = [F.sum(F.shiftrightunsigned("h", k).bitwiseAND(F.lit(_LANES))).alias(f"lane{k}") for k in range(32)]
     sums = shingles.groupBy(*keys).agg(F.count("*").alias("n"), *lanes)
     bits = F.lit(0).cast("long")
-    for k in range(16):
-        for lane in range(4):
-            count = F.shiftrightunsigned(f"lane{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF))
-            bits = bits.bitwiseOR(F.shiftleft(F.when(2 * count > F.col("n"), 1).otherwise(0).cast("long"), k + 16 * lane))
+    for k in range(32):
+        for lane in range(2):
+            count = F.shiftrightunsigned(f"lane{k}", 32 * lane).bitwiseAND(F.lit(0xFFFFFFFF))
+            bits = bits.bitwiseOR(F.shiftleft(F.when(2 * count > F.col("n"), 1).otherwise(0).cast("long"), k + 32 * lane))
     return sums.select(*keys, "n", bits.alias("fingerprint"))
 
 
