@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalwatch.llm import decontamination, main_text, near_duplicates, pieces, quality, repeated_passages, secrets, toxicity, url_filter
+from vitalwatch.llm import decontamination, main_text, near_duplicates, neighbours, pieces, quality, repeated_passages, secrets, toxicity, url_filter, whitening
 from vitalwatch.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -68,3 +68,15 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return main_text.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding, searched over all of them."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, 20)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 strongest whitened components of every embedding, in steps of 1/64 with an offset of a million."""
+    steps = lambda entry: F.floor(64 * entry.cast("double")) + 1_000_000
+    return whitening.whitened_vectors(read_table(spark, folder, "embeddings"), 32, entry=steps)
