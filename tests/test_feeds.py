@@ -6,6 +6,7 @@ import os
 
 from vitalwatch.operators.feeds import audit_message_feed
 from vitalwatch.plans import on_tables as Q
+from vitalwatch.schema import READINGS_TABLE_SCHEMA
 from vitalwatch.sinks.archive import curate_readings
 
 
@@ -40,6 +41,21 @@ def test_curated_archive_is_stable_and_grows(spark, sf_small, tmp_path):
     assert any(name.startswith("day=2026-03-") for name in os.listdir(archive))
 
 
+def test_copies_of_archived_readings_are_not_archived_again(spark, tmp_path):
+    # Made-up readings: dated and undated ones with nulls, zeros and NaN, sent again under new numbers.
+    fields = [("a", "2026-03-02T10:00:00", 0.0, float("nan")), (None, "2026-03-02T10:00:00", None, 36.6), ("a", "soon", 80.0, None), ("b", None, None, None)]
+    rows = lambda first, sign: spark.createDataFrame(
+        [(first + k, p, t, None if h is None else sign * h, c, None, None, None, None, None) for k, (p, t, h, c) in enumerate(fields)],
+        READINGS_TABLE_SCHEMA,
+    )
+    archive, quarantine = str(tmp_path / "archive"), str(tmp_path / "undated")
+    seqs = lambda df: sorted(r.seq for r in df.collect())
+    assert seqs(curate_readings(rows(1, 1), archive, quarantine)) == [1, 2]
+    assert seqs(curate_readings(rows(11, 1), archive, quarantine)) == [1, 2]
+    assert seqs(curate_readings(rows(21, -1).where("heart_rate = 0"), archive, quarantine)) == [1, 2]
+    assert seqs(spark.read.parquet(quarantine)) == [3, 4]
+
+
 def test_evaluation_counts_agree_with_the_single_queries(spark, sf_small):
     readings, findings, outliers = Q._readings(spark, sf_small), Q.detect_thresholds(spark, sf_small), Q.score_outliers(spark, sf_small)
     scored = {r.seq for r in Q.history_ordinal(spark, sf_small).where("scored").collect()}

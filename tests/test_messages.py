@@ -26,7 +26,9 @@ BODIES = {
     '{"patient_id": "a"}}': None,
     '{"patient_id": "a"} x': None,
     '[{"patient_id": "a"}]': None,
-    '{"patient_id": "a", "note": 1, "note": 2}': None,
+    '{"patient_id": "a", "note": 1, "note": 2}': "a",
+    '{"patient_id": "b", "patient_id": "a"}': "a",
+    '{"patient_id": "a", "note": {"x": 1, "x": "2"}}': "a",
     '{"patient_id": "a", "heart_rate": "72.5"}': None,
     "": None,
 }

@@ -410,16 +410,20 @@ def collect_model(model: DataFrame, trees: int = DEFAULT_TREES) -> pd.DataFrame:
     return nodes
 
 
-def with_eligibility(readings: DataFrame, warmup: int = DEFAULT_WARMUP) -> DataFrame:
-    """Adds ``scored``: whether a reading is its patient's ``warmup``-th or a later one, by seq."""
-    last = warmup_history(readings, warmup).where(F.col("n") == warmup)
+def with_eligibility(readings: DataFrame, warmup: int = DEFAULT_WARMUP, warm: DataFrame | None = None) -> DataFrame:
+    """Adds ``scored``: whether a reading is its patient's ``warmup``-th or a later one, by seq.
+
+    ``warm`` has the warm-up rows if they were taken before, as by a stream.
+    """
+    warm = warmup_history(readings, warmup) if warm is None else warm
+    last = warm.where(F.col("n") == warmup)
     last = last.select(F.col("patient_id").alias("_patient"), F.col("seq").alias("_from"))
     joined = readings.join(last, F.col("patient_id").eqNullSafe(F.col("_patient")), "left")
     return joined.withColumn("scored", F.coalesce(F.col("seq") >= F.col("_from"), F.lit(False))).drop("_patient", "_from")
 
 
 def score_shared(
-    readings: DataFrame, nodes: pd.DataFrame, warmup: int = DEFAULT_WARMUP, keep: tuple[str, ...] = ()
+    readings: DataFrame, nodes: pd.DataFrame, warmup: int = DEFAULT_WARMUP, keep: tuple[str, ...] = (), warm: DataFrame | None = None
 ) -> DataFrame:
     """seq, patient_id, ``keep``, score and is_outlier of every reading under one shared forest.
 
@@ -434,7 +438,7 @@ def score_shared(
         cutoff = float(nodes["cutoff"].iloc[0])
     else:
         score, cutoff = F.lit(None).cast("double"), 0.0
-    rows = _spread(with_eligibility(readings, warmup), "seq").select("seq", "patient_id", *keep, "scored", score.alias("score"))
+    rows = _spread(with_eligibility(readings, warmup, warm), "seq").select("seq", "patient_id", *keep, "scored", score.alias("score"))
     rows = rows.withColumn("score", F.when(F.col("scored"), F.col("score")))
     return rows.select("seq", "patient_id", *keep, "score", F.coalesce(F.col("score") > cutoff, F.lit(False)).alias("is_outlier"))
 
@@ -446,6 +450,7 @@ def score_per_patient(
     seed: int = DEFAULT_SEED,
     contamination: float = DEFAULT_CONTAMINATION,
     block_rows: int = DEFAULT_BLOCK_ROWS,
+    warm: DataFrame | None = None,
 ) -> DataFrame:
     """seq, patient_id, score and is_outlier of every reading under its own patient's forest.
 
@@ -453,8 +458,9 @@ def score_per_patient(
     there; it is the same wherever it is grown. Busy patients are dealt over
     blocks of about ``block_rows`` readings by a hash of seq, each with its own
     copy of the warm-up rows. Patients without a full warm-up have null scores.
+    ``warm`` has the warm-up rows if they were taken before, as by a stream.
     """
-    warm = warmup_history(readings, warmup)
+    warm = warmup_history(readings, warmup) if warm is None else warm
     patients = readings.groupBy("patient_id").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
     busy = patients.where("blocks > 1").select(F.col("patient_id").alias("_patient"), "blocks")
 

@@ -2,14 +2,14 @@
 
 from vitalwatch.sources.jsonl import (
     detect_json,
-    parse_reading_json,
+    with_reading,
     scan_jsonl,
 )
 from vitalwatch.sources.tables import read_table, read_readings
 
 __all__ = [
     "detect_json",
-    "parse_reading_json",
+    "with_reading",
     "read_readings",
     "read_table",
     "scan_jsonl",

@@ -1,142 +1,119 @@
-"""The isolation-forest detector on a reading stream, with per-patient state.
-
-Readings are grouped by patient in every micro-batch and handed to
-``applyInPandasWithState``; the state, kept in the query's checkpoint, is
-what the detector needs to remember between batches:
-
-* ``shared`` scope: the number of readings seen. The forest is fitted
-  beforehand (on the first patient to reach the warm-up in the stored
-  table) and travels with the task, because "the first patient to reach ten"
-  is a fact about all patients that one patient's state cannot see.
-* ``patient`` scope: the count and the first ``warmup`` feature rows. The
-  patient's forest is refitted from those rows whenever it is needed; the fit
-  is deterministic, so the same forest comes back every time.
-
-Rows of one patient within a micro-batch are taken in seq order. A stream
-equals the batch scoring when each patient's readings arrive in seq order.
-The work per call is bounded by the micro-batch size (``maxFilesPerTrigger``).
+"""The isolation-forest detector on a reading stream.
+
+Each patient's first readings, the warm-up, are stored beside the stream as
+they arrive. They are all that a micro-batch needs to know of earlier ones: its
+readings are scored by the batch operators, dealt over tasks whoever they belong
+to, so a busy patient is no more work for one task than any other. The shared
+forest is fitted once the first patient has a full warm-up.
+
+A micro-batch writes to folders of its own and replaces them if it is retried.
+Scores equal the batch ones as long as each patient's readings arrive in seq
+order; an earlier one that comes after the warm-up is not scored.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+import os
 
-import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import ArrayType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from vitalwatch.operators import alerts as A
 from vitalwatch.operators import outliers as O
-from vitalwatch.operators.outliers import fit_forest_frame, scored_frame
-from vitalwatch.operators.rules import snapshot_expr
 from vitalwatch.operators.windows import with_event_time
-from vitalwatch.schema import FEATURES, SNAPSHOT
-
-# The state function runs in Python workers; ship it by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STREAM_SCORES_SCHEMA = StructType(
-    O.SCORE_FIELDS + [StructField("timestamp", StringType())] + list(SNAPSHOT.fields)
-)
-STATE_SCHEMA = StructType(
-    [
-        StructField("count", LongType()),
-        StructField("warm_seq", ArrayType(LongType())),
-        StructField("warm_x", ArrayType(DoubleType())),
-    ]
-)
-_OUT_COLS = [f.name for f in STREAM_SCORES_SCHEMA.fields]
-
-
-def _score_group(
-    pdf: pd.DataFrame,
-    state: GroupState,
-    shared_nodes: pd.DataFrame | None,
-    warmup: int,
-    n_trees: int,
-    seed: int,
-    contamination: float,
-) -> pd.DataFrame:
-    pdf = pdf.sort_values("seq").reset_index(drop=True)
-    feats = pdf[["seq", "patient_id"]].copy()
-    for c in FEATURES:
-        feats[c] = pdf[f"f_{c}"].to_numpy(dtype=float)
-    if state.exists:
-        count, warm_seq, warm_x = state.get
-        warm_seq, warm_x = list(warm_seq or []), list(warm_x or [])
-    else:
-        count, warm_seq, warm_x = 0, [], []
-    feats["n"] = np.arange(count + 1, count + len(pdf) + 1, dtype=np.int64)
-
-    if shared_nodes is not None:
-        nodes = shared_nodes if len(shared_nodes) else None
-    else:
-        need = max(0, warmup - len(warm_seq))
-        head = feats.head(need)
-        warm_seq += head["seq"].astype("int64").tolist()
-        warm_x += head[FEATURES].to_numpy(dtype=float).ravel().tolist()
-        nodes = None
-        if len(warm_seq) >= warmup:
-            train = pd.DataFrame(np.asarray(warm_x, dtype=float).reshape(-1, len(FEATURES)), columns=FEATURES)
-            train["seq"] = warm_seq
-            nodes = fit_forest_frame(train, n_trees, seed, contamination)
-
-    scored = scored_frame(feats, nodes, warmup)
-    for c in ["timestamp"] + [f.name for f in SNAPSHOT.fields]:
-        scored[c] = pdf[c].to_numpy()
-    state.update((int(count + len(pdf)), warm_seq, warm_x))
-    return scored[_OUT_COLS]
-
-
-def stream_outlier_scores(
-    readings: DataFrame,
+from vitalwatch.schema import FEATURES
+from vitalwatch.streaming.changes import ChangeTable
+from vitalwatch.streaming.jobs import reading_stream
+
+WARMUP_SCHEMA = StructType([StructField("seq", LongType()), StructField("patient_id", StringType()), *[StructField(f, DoubleType()) for f in FEATURES]])
+
+
+def outlier_alert_rows(scores: DataFrame) -> DataFrame:
+    """Graded outlier alerts (all MEDIUM) from scores with the readings' columns: the alert sink's rows."""
+    graded = with_event_time(A.grade(O.outlier_results(scores), nonempty=True))
+    return graded.select("seq", "patient_id", "timestamp", "event_time", "level", "log_level", F.size("anomalies").cast("int").alias("n_findings"))
+
+
+def _numbered(warm: DataFrame, *order: str) -> DataFrame:
+    """``n``: the position of each warm-up row among its patient's, which are few."""
+    return warm.withColumn("n", F.row_number().over(Window.partitionBy("patient_id").orderBy(*order)).cast("long"))
+
+
+class _Detector:
+    """Scores micro-batches and keeps what later ones need below ``out_dir``."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, scope: str, warmup: int, n_trees: int, seed: int, contamination: float) -> None:
+        self.out_dir, self.scope, self.warmup, self.fit = out_dir, scope, warmup, (n_trees, seed, contamination)
+        self.warm = ChangeTable(spark, os.path.join(out_dir, "warmup"), WARMUP_SCHEMA, [])
+        self.forest = ChangeTable(spark, os.path.join(out_dir, "forest"), O.SHARED_MODEL_SCHEMA, ["tree", "node"])
+        self.nodes: pd.DataFrame | None = None
+
+    def _warm_rows(self, readings: DataFrame, batch_id: int) -> DataFrame:
+        """Takes this micro-batch's warm-up rows in, and returns all those of its patients with their position ``n``."""
+        present = readings.select(F.col("patient_id").alias("present")).distinct()
+        theirs = lambda rows: rows.join(present, F.col("patient_id").eqNullSafe(F.col("present")), "left_semi")
+        known = theirs(self.warm.read(before=batch_id)).withColumn("late", F.lit(0))
+        new = O.warmup_history(readings, self.warmup).drop("n").withColumn("late", F.lit(1))
+        both = _numbered(known.unionByName(new), "late", "seq").where(F.col("n") <= self.warmup)
+        self.warm.write(both.where("late = 1"), batch_id)
+        return _numbered(theirs(self.warm.read(before=batch_id + 1)), "seq")
+
+    def _shared_nodes(self, batch_id: int) -> pd.DataFrame:
+        """The shared forest, fitted now if a patient's warm-up is full for the first time; without nodes until then."""
+        if self.nodes is None or not len(self.nodes):
+            self.nodes = O.collect_model(self.forest.read(before=batch_id), self.fit[0])
+        if not len(self.nodes):
+            training = O.training_set(_numbered(self.warm.read(before=batch_id + 1), "seq"), self.warmup)
+            self.forest.write(O.fit_shared_forest(training, *self.fit), batch_id)
+            self.nodes = O.collect_model(self.forest.read(before=batch_id + 1), self.fit[0])
+        return self.nodes
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        readings = batch.persist(StorageLevel.DISK_ONLY)
+        warm = self._warm_rows(readings, batch_id)
+        if self.scope == "shared":
+            scores = O.score_shared(readings, self._shared_nodes(batch_id), self.warmup, O.RESULT_COLUMNS, warm)
+        else:
+            scores = O.score_per_patient(readings, self.warmup, *self.fit, warm=warm).join(readings.select("seq", *O.RESULT_COLUMNS), "seq")
+        path = os.path.join(self.out_dir, "scores", f"batch={batch_id}")
+        scores.write.mode("overwrite").parquet(path)
+        alerts = outlier_alert_rows(batch.sparkSession.read.schema(scores.schema).parquet(path))
+        alerts.write.mode("overwrite").parquet(os.path.join(self.out_dir, "alerts", f"batch={batch_id}"))
+        readings.unpersist()
+
+
+def outlier_monitor(
+    spark: SparkSession,
+    source: str,
+    out_dir: str,
     scope: str = "shared",
-    shared_nodes: pd.DataFrame | None = None,
     warmup: int = O.DEFAULT_WARMUP,
     n_trees: int = O.DEFAULT_TREES,
     seed: int = O.DEFAULT_SEED,
     contamination: float = O.DEFAULT_CONTAMINATION,
-) -> DataFrame:
-    """Every arriving reading with its position in the patient's history, score and flag.
-
-    ``scope="shared"`` needs ``shared_nodes``, a forest from
-    ``outliers.fit_shared_forest`` brought to the driver with
-    ``outliers.collect_model``.
+    available_now: bool = True,
+    files: int = 1,
+) -> StreamingQuery:
+    """Scores arriving readings past their patient's warm-up into ``out_dir/scores``, and alerts into ``out_dir/alerts``.
+
+    ``scope`` is ``shared`` (one forest, of the first patient to reach
+    ``warmup`` readings) or ``patient`` (each patient's own forest). Read the
+    folders with ``read_outliers``.
     """
-    if scope == "shared" and shared_nodes is None:
-        raise ValueError("the shared scope needs a fitted forest")
     if scope not in ("shared", "patient"):
         raise ValueError(f"unknown scope {scope!r}; use 'shared' or 'patient'")
-    nodes = shared_nodes if scope == "shared" else None
-
-    def run(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(frames), ignore_index=True)
-        yield _score_group(pdf, state, nodes, warmup, n_trees, seed, contamination)
-
-    cols = ["seq", "patient_id", "timestamp", *[f.name for f in SNAPSHOT.fields]]
-    return (
-        readings.select(*cols, *[c.alias(f"f_{name}") for c, name in zip(O.feature_columns(), FEATURES)])
-        .groupBy("patient_id")
-        .applyInPandasWithState(run, STREAM_SCORES_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
-
-
-def stream_outlier_alerts(scores: DataFrame) -> DataFrame:
-    """Graded outlier alerts (all MEDIUM) from streamed scores: the alert sink's rows."""
-    results = scores.where("is_outlier").select(
-        "seq", "patient_id", "timestamp", snapshot_expr().alias("vitals"), O.statistical_finding().alias("anomalies")
-    )
-    return with_event_time(A.grade(results, nonempty=True)).select(
-        "seq",
-        "patient_id",
-        "timestamp",
-        "event_time",
-        "level",
-        "log_level",
-        F.size("anomalies").cast("int").alias("n_findings"),
-    )
+    detector = _Detector(spark, out_dir, scope, warmup, n_trees, seed, contamination)
+    writer = reading_stream(spark, source, files).writeStream.foreachBatch(detector)
+    writer = writer.option("checkpointLocation", os.path.join(out_dir, "_checkpoints", "outliers"))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def read_outliers(spark: SparkSession, out_dir: str, name: str = "scores") -> DataFrame:
+    """The ``scores`` (every reading, with its columns) or ``alerts`` that ``outlier_monitor`` stored."""
+    return spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(out_dir, name))
