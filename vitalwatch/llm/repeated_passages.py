@@ -1,16 +1,18 @@
 """Passages that recur across documents, found with a sparse suffix array.
 
 Of all word suffixes only those are retained that start where the text itself
-says so: at the smallest word hash of a window. A repeated passage of
-PASSAGE words therefore has a retained suffix within its first words, at the
-same place in every copy. The suffixes are sorted over the cluster and
-neighbours compared: equal beginnings are extended to the left and right
-through the words around them, which each suffix carries as codes of 32 bits.
+says so: each window of PASSAGE words chooses, by the smallest hash of three
+words, one position near its start. Windows that are equal choose the same one,
+so they meet among the suffixes that begin alike. These are sorted over the
+cluster and neighbours compared. A suffix whose neighbour agrees over all words
+around it too needs no more. Others are extended to the left and right window
+by window, in the texts of their documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -18,153 +20,119 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitalwatch.llm.tables import written
-from vitalwatch.llm.words import WordSlice, mix, window_hashes, word_slices
+from vitalwatch.llm.words import SpanHasher, WordSlice, mix, window_hashes, word_slices
 
-#: Words that a repeated passage has at least; the window of positions that retains one; words that a suffix surely shares.
+#: Words that a repeated passage has at least; positions at its start of which one is retained; words that its suffix surely shares.
 PASSAGE, SPREAD = 50, 16
 CORE = PASSAGE - SPREAD + 1
-SIDE = SPREAD - 1
-
-
-def _retained(words: np.ndarray) -> np.ndarray:
-    """Positions with the smallest hash of three words in some window of SPREAD positions."""
-    order = mix(window_hashes(words, 3) + np.uint64(1))
-    if len(order) < SPREAD:
-        return np.zeros(0, np.int64)
-    windows = np.lib.stride_tricks.sliding_window_view(order, SPREAD)
-    return np.unique(windows.argmin(1) + np.arange(len(windows)))
+#: A place is the first window's position times PLACES, plus how many windows follow it.
+PLACES = 2 * SPREAD
 
 
 def _suffixes(part: WordSlice) -> tuple[np.ndarray, ...]:
-    """(row, word position, hash of the next CORE words, codes of SIDE words on each side) of the retained suffixes."""
+    """(row, place, hash of the first CORE words, hash of all words of its windows) of each retained suffix."""
     words = part.hashes()
-    cores = window_hashes(words, CORE)
-    codes = np.concatenate([np.zeros(SIDE, np.uint32), (words >> np.uint64(32)).astype(np.uint32), np.zeros(SIDE, np.uint32)])
+    order = mix(window_hashes(words, 3) + np.uint64(1))
+    start = np.arange(max(0, len(words) - PASSAGE + 1))
     rows = np.repeat(np.arange(len(part.first) - 1), np.diff(part.first))
-    at = _retained(words)
-    at = at[at + CORE <= len(words)]
-    at = at[rows[at] == rows[at + CORE - 1]]
-    begin, end = part.first[rows[at]], part.first[rows[at] + 1]
-    step = np.arange(1, SIDE + 1)
-    left = np.where(at[:, None] - step >= begin[:, None], codes[at[:, None] - step + SIDE] | 1, 0)
-    after = at[:, None] + CORE - 1 + step
-    right = np.where(after < end[:, None], codes[np.minimum(after, len(words)) + SIDE] | 1, 0)
-    return rows[at], at - begin, cores[at], np.concatenate([right, left], 1).astype(np.uint32)
+    start = start[rows[start] == rows[start + PASSAGE - 1]]
+    if not len(start):
+        return (np.zeros(0, np.int64),) * 4
+    chosen = start + np.lib.stride_tricks.sliding_window_view(order, SPREAD)[start].argmin(1)
+    first = np.flatnonzero(np.diff(chosen, prepend=-1))
+    last = np.append(first[1:], len(chosen)) - 1
+    begin, end, at, spans = start[first], start[last], chosen[first], SpanHasher(words)
+    around = mix(spans(begin, end + PASSAGE) + (at - begin).astype(np.uint64))
+    place = (begin - part.first[rows[begin]]) * PLACES + end - begin
+    return rows[begin], place, spans(at, at + CORE).view(np.int64), around.view(np.int64)
+
+
+SUFFIX = "core long, around long, doc_id long, place long"
+
+
+def _sorted_rows(core: np.ndarray, around: np.ndarray, doc_id: pa.Array, place: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(core), pa.array(around), doc_id, pa.array(place)], ["core", "around", "doc_id", "place"])
 
 
 def passage_suffixes(docs: DataFrame) -> DataFrame:
-    """(doc_id, at, core, sides) of every retained suffix of every document."""
+    """(core, around, doc_id, place) of every retained suffix of every document."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in word_slices(batch.column(1)):
-                rows, at, cores, sides = _suffixes(part)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).take(pa.array(rows + part.row)),
-                        pa.array(at, pa.int32()),
-                        pa.array(cores.view(np.int64)),
-                        pa.FixedSizeBinaryArray.from_buffers(pa.binary(8 * SIDE), len(at), [None, pa.py_buffer(sides.tobytes())]).cast(pa.binary()),
-                    ],
-                    ["doc_id", "at", "core", "sides"],
-                )
+                rows, place, core, around = _suffixes(part)
+                yield _sorted_rows(core, around, batch.column(0).take(pa.array(rows + part.row)), place)
 
     columns = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return columns.mapInArrow(cut, "doc_id long, at int, core long, sides binary")
-
+    return columns.mapInArrow(cut, SUFFIX)
 
-def _shared(one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """How many leading codes of each pair of rows agree; 0 codes stand for the end of a text."""
-    same = (one == other) & (one != 0)
-    return np.where(same.all(1), one.shape[1], (~same).argmax(1))
 
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of sorted rows, those that a neighbour equals in core and around (``found``), or in core only (``more``).
 
-def _compared(batch: pa.Table) -> pa.Table:
-    """Suffixes that share their core with a neighbour: the passage found, or ``found`` false if it stays short of PASSAGE.
-
-    ``settled`` says that no other partner could extend it, as it reaches as far as a suffix knows or its text goes.
+    The first and last row of a task may have such a neighbour in another one, so ``more`` holds for them.
     """
-    core = batch.column("core").to_numpy()
-    sides = np.frombuffer(b"".join(batch.column("sides").to_pylist()), np.uint32).reshape(-1, 2 * SIDE)
-    at = batch.column("at").to_numpy().astype(np.int64)
-    start, end, alike = at.copy(), at + CORE, np.zeros(len(at), bool)
-    found = np.zeros(len(at), bool)
-    if len(at) > 1:
-        pair = np.flatnonzero(core[1:] == core[:-1])
-        right = _shared(sides[pair, :SIDE], sides[pair + 1, :SIDE])
-        left = _shared(sides[pair, SIDE:], sides[pair + 1, SIDE:])
-        long_enough = CORE + left + right >= PASSAGE
-        for own in (pair, pair + 1):
-            alike[own] = True
-            hit = own[long_enough]
-            start[hit] = np.minimum(start[hit], at[hit] - left[long_enough])
-            end[hit] = np.maximum(end[hit], at[hit] + CORE + right[long_enough])
-            found[hit] = True
-    # The neighbour of a task's first and last suffix may lie in another task.
-    edge = np.zeros(len(at), bool)
-    edge[[0, -1]] = True
-    alike |= edge
-    before, after = (sides[:, SIDE:] != 0).sum(1), (sides[:, :SIDE] != 0).sum(1)
-    settled = found & (start == at - before) & (end == at + CORE + after)
-    for name, values in (("start", start), ("end", end), ("found", found), ("settled", settled), ("edge", edge)):
-        batch = batch.append_column(name, pa.array(values))
-    return batch.filter(pa.array(alike)).combine_chunks()
+    rows, judged = np.zeros((4, 0), np.int64), 0
+    for batch in chain(batches, [None]):
+        if batch is not None:
+            rows = np.concatenate([rows, np.stack([c.to_numpy() for c in batch.columns])], 1)
+        count = rows.shape[1]
+        if not count:
+            continue
+        core = np.concatenate([[True], rows[0, 1:] == rows[0, :-1], [True]])
+        both = np.concatenate([[False], core[1:-1] & (rows[1, 1:] == rows[1, :-1]), [False]])
+        found, more = both[:-1] | both[1:], (core & ~both)[:-1] | (core & ~both)[1:]
+        end = count if batch is None else count - 1  # the last row waits for the next batch
+        kept = judged + np.flatnonzero((found | more)[judged:end])
+        yield pa.RecordBatch.from_arrays(
+            [*[pa.array(c) for c in rows[[0, 2, 3]][:, kept]], pa.array(found[kept]), pa.array(more[kept])], ["core", "doc_id", "place", "found", "more"]
+        )
+        rows, judged = rows[:, max(0, end - 1) :], min(end, 1)
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each sorted batch; its last suffix comes again before the next batch."""
-    last = None
-    for batch in batches:
-        if batch.num_rows:
-            table = pa.Table.from_batches([batch] if last is None else [last, batch])
-            last = batch.slice(batch.num_rows - 1)
-            yield from _compared(table).to_batches()
+def _compared(rows: DataFrame, name: str) -> DataFrame:
+    """``_neighbours`` over all ``rows``; one with many equals spreads over tasks."""
+    order, tasks = ["core", "around", "doc_id", "place"], int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    near = rows.repartitionByRange(max(1, tasks), *order).sortWithinPartitions(*order)
+    return written(near.mapInArrow(_neighbours, "core long, doc_id long, place long, found boolean, more boolean"), name)
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every run of PASSAGE words around a suffix's core, named by the core and the words beside it."""
+    """A row for each window of PASSAGE words at the places of a text, named by its words."""
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        sides = np.frombuffer(b"".join(batch.column(3).to_pylist()), np.uint32).reshape(-1, 2 * SIDE)
-        core, at = batch.column(2).to_numpy().view(np.uint64), batch.column(1).to_numpy().astype(np.int64)
-        for left in range(SIDE + 1):
-            words = np.concatenate([sides[:, : SIDE - left], sides[:, SIDE : SIDE + left]], 1).astype(np.uint64)
-            whole = np.flatnonzero((words != 0).all(1))
-            name = core + np.uint64(left)
-            for k in range(SIDE):
-                name = name * np.uint64(0xD6E8FEB86659FD93) + words[:, k]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(whole)), pa.array(at[whole] - left), pa.array(mix(name)[whole].view(np.int64))], ["doc_id", "start", "name"]
-            )
+        places = batch.column("places")
+        for part in word_slices(batch.column("text")):
+            some = places.slice(part.row, len(part.first) - 1)
+            place, rows = some.flatten().to_numpy(), np.repeat(np.arange(len(some)), np.diff(some.offsets.to_numpy()))
+            each = place % PLACES + 1
+            rows = np.repeat(rows, each)
+            at = np.repeat(place // PLACES, each) + np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+            start = part.first[rows] + at
+            inside = start + PASSAGE <= part.first[rows + 1]
+            rows, at, start = rows[inside], at[inside], start[inside]
+            name = SpanHasher(part.hashes())(start, start + PASSAGE).view(np.int64)
+            yield _sorted_rows(name, np.zeros(len(name), np.int64), batch.column("doc_id").take(pa.array(rows + part.row)), at * PLACES)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """(doc_id, start_word, end_word) of every stretch of ``docs`` (doc_id, text, any others) that occurs elsewhere too.
 
     A stretch is a union of runs of at least PASSAGE words that occur at least
-    twice over all texts; end_word is exclusive. Words are compared by hashes:
-    two different ones beside a core count as equal once in 2**31 pairs. Null
-    and short texts, and rows without a doc_id, have none. Rows that repeat a
-    doc_id repeat its passages.
+    twice over all texts; end_word is exclusive. Words are compared by hashes of
+    64 bits. Null and short texts, and rows without a doc_id, have none, nor has
+    an empty table. Rows that repeat a doc_id repeat its passages.
     """
-    suffixes = passage_suffixes(docs)
-    order = ["core", "sides", "doc_id", "at"]  # unlike copies, so one hot passage spreads over many tasks
-    tasks = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    near = suffixes.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    found = "doc_id long, at int, core long, sides binary, start long, end long, found boolean, settled boolean, edge boolean"
-    near = written(near.mapInArrow(_neighbours, found), "neighbours")
-    found = near.where("found").select("doc_id", "start", "end")
-    # Where another partner than the neighbours may share more, look for it by every run around the core.
-    open_cores = near.groupBy("core").agg(
-        F.bool_and("settled").alias("settled"), F.bool_or("edge").alias("edge"), F.count("*").alias("n")
-    )
-    open_cores = open_cores.where("not settled and (n > 2 or (n > 1 and edge))")
-    runs = near.join(open_cores.select("core"), "core", "left_semi").select("doc_id", "at", "core", "sides")
-    runs = written(runs.mapInArrow(_windows, "doc_id long, start long, name long").distinct(), "runs")
-    twice = runs.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    more = runs.join(twice, "name", "left_semi").select("doc_id", "start", (F.col("start") + PASSAGE).alias("end"))
-    return _merged(found.unionByName(more))
+    near = _compared(passage_suffixes(docs), "suffixes")
+    # Places where a neighbour differs somewhere around: look at each of their windows for itself.
+    places = near.where("more").groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(places, "doc_id")
+    windows = _compared(texts.select("doc_id", "text", "places").mapInArrow(_windows, SUFFIX), "windows")
+    # Equal windows at the borders of tasks, where neither saw the other.
+    border = windows.where("more").select("core", "doc_id", "place").distinct()
+    met = border.join(border.groupBy("core").count().where("count > 1").select("core"), "core", "left_semi")
+    found = near.where("found").unionByName(windows.where("found")).select("doc_id", "place").unionByName(met.select("doc_id", "place"))
+    start = F.floor(F.col("place") / PLACES)
+    return _merged(found.select("doc_id", start.alias("start"), (start + F.col("place") % PLACES + PASSAGE).alias("end")))
 
 
 def _merged(spans: DataFrame) -> DataFrame:
