@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from vitalwatch.llm.decontamination import _fingerprints, benchmark_passages, without_benchmark
-from vitalwatch.llm.near_duplicates import near_duplicates, one_of_each_group
+from vitalwatch.llm.near_duplicates import _meetings, near_duplicates, one_of_each_group
 from vitalwatch.llm.quality import judge_quality, text_statistics
 from vitalwatch.llm.repeated_passages import repeated_passages
 from vitalwatch.llm.words import word_slices
@@ -64,6 +64,22 @@ def test_near_duplicates_match_brute_force(spark, texts):
     assert all(r.kept == (r.doc_id == r.component_id) for r in found.values())
 
 
+def test_an_outsider_among_many_copies_costs_little(spark):
+    placed = spark.range(6001).selectExpr("1L as bucket", "id as b", "if(id = 5, 5L, 0L) as component", "6001L as n", "struct(6000L as size, 0L as component) as largest")
+    met = _meetings(placed)
+    assert met.count() <= 6001 + 6 and met.groupBy("one", "two").count().where("count > 1200").count() == 0
+
+
+def test_groups_within_a_crowded_bucket(spark):
+    # Two stories told in many ways, and a third close to both: texts of the same beginning share buckets.
+    draw, same = random.Random(6), [f"s{k}" for k in range(300)]
+    texts = [" ".join(same + [f"{name}{k}" for k in range(60)] + [f"x{draw.random()}" for _ in range(n)]) for name in "ab" for n in range(12)]
+    sets = [set(zip(words(t), words(t)[1:], strict=False)) for t in texts]
+    alike = {(a, b) for a, b in combinations(range(len(sets)), 2) if 100 * len(sets[a] & sets[b]) >= 70 * len(sets[a] | sets[b])}
+    found = [r.component_id for r in near_duplicates(table(spark, texts), words=2, percent=70).orderBy("doc_id").collect()]
+    assert all(found[a] == found[b] for a, b in alike)
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{k}" for k in range(50))
     rows = [(3, text), (1, text), (1, text), (2, "other words entirely here now"), (None, text), (None, None)]

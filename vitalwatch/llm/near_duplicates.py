@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitalwatch.llm.components import components
-from vitalwatch.llm.tables import written
+from vitalwatch.llm.tables import sent_if_small, written
 from vitalwatch.llm.words import mix, shingle_sets, word_slices
 
 #: Two sets at a similarity of 0.8 miss each other in all bands once in about 30,000 pairs.
@@ -82,7 +82,7 @@ def shingle_sketches(docs: DataFrame, words: int = 2, bands: int = BANDS, rows:
     return columns.mapInArrow(sketch, "doc_id long, n_shingles long, set_hash binary, buckets array<long>")
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose full shingle sets are similar enough."""
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,45 +95,56 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> D
                 keep[k] = both > 0 and 100 * both >= percent * (len(x) + len(y) - both)
             yield batch.select(["a", "b"]).filter(pa.array(keep))
 
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
     sides = pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a").join(
         texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"
     )
     return sides.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def _links_between(placed: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) between members of one bucket that lie in different components.
+def _meetings(placed: DataFrame) -> DataFrame:
+    """(bucket, one, two, asks, b, component): blocks in which the members of a bucket meet that lie in different components.
 
-    ``placed`` has bucket, b, component and the bucket's size n. Members meet in
-    blocks of a fixed size, where one product of matrices counts the shingles
-    that any two share, so no table of pairs arises.
+    ``placed`` has bucket, b, component, the bucket's size n, and of its largest
+    component the name and size. Members outside that one (``asks``) meet all
+    members, so a bucket of one large group and few others costs no more than its size.
+    """
+    blocks = lambda size: F.greatest(F.ceil(size / BLOCK), F.lit(1)).cast("int")
+    minor_blocks, all_blocks = blocks(F.col("n") - F.col("largest.size")), blocks(F.col("n"))
+    block = lambda count: F.pmod(F.xxhash64("b"), count).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), count - 1))
+    minors = placed.where(F.col("component") != F.col("largest.component"))
+    met = minors.withColumns({"one": block(minor_blocks), "asks": F.lit(True)}).withColumn("two", every(all_blocks)).unionByName(
+        placed.withColumns({"two": block(all_blocks), "asks": F.lit(False)}).withColumn("one", every(minor_blocks))
+    )
+    return met.select("bucket", "one", "two", "asks", "b", "component")
+
+
+def _links_between(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (a, b) between members of one bucket in different components, one at least for each two linked ones.
+
+    In each block one product of matrices counts the shingles that any two members share.
     """
-    parts = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("b"), parts).cast("int")
-    met = placed.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-    met = met.select("bucket", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"), "b", "component")
-    texts = docs.select(F.col("doc_id").cast("long").alias("b"), F.col("text").cast("string").alias("text"))
 
     def compare(group: pa.Table) -> pa.Table:
         sets = [s for part in word_slices(group.column("text")) for s in shingle_sets(part, words)]
-        sizes = np.array([len(s) for s in sets])
+        sizes, asks = np.array([len(s) for s in sets]), group.column("asks").to_numpy()
         _, at, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
         owner = np.repeat(np.arange(len(sets)), sizes)
         column = np.where(times > 1, np.cumsum(times > 1) - 1, -1)[at]  # what only one member has is never shared
-        both = np.zeros((len(sets), len(sets)), np.float32)
+        both = np.zeros((asks.sum(), (~asks).sum()), np.float32)
         for low in range(0, int(column.max(initial=-1)) + 1, BLOCK):
             some = (column >= low) & (column < low + BLOCK)
             has = np.zeros((len(sets), BLOCK), np.float32)
             has[owner[some], column[some] - low] = 1
-            both += has @ has.T
-        component = group.column("component").to_numpy()
-        like = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both)) & (component[:, None] != component)
-        x, y = np.nonzero(np.triu(like))
-        names = group.column("b").to_numpy()
-        return pa.table({"a": names[x], "b": names[y]})
+            both += has[asks] @ has[~asks].T
+        component, names = group.column("component").to_numpy(), group.column("b").to_numpy()
+        joint = sizes[asks][:, None] + sizes[~asks] - both
+        x, y = np.nonzero((both > 0) & (100 * both >= percent * joint) & (component[asks][:, None] != component[~asks]))
+        _, first = np.unique(np.stack([component[asks][x], component[~asks][y]]), axis=1, return_index=True)
+        return pa.table({"a": names[asks][x[first]], "b": names[~asks][y[first]]})
 
-    return met.join(texts, "b").groupBy("bucket", "one", "two").applyInArrow(compare, "a long, b long").distinct()
+    met = _meetings(placed).withColumnRenamed("b", "id").join(texts, "id").withColumnRenamed("id", "b")
+    return met.groupBy("bucket", "one", "two").applyInArrow(compare, "a long, b long").distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
@@ -158,13 +169,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, bands: i
     shared = members.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1")
     members = written(members.join(shared, "bucket").select("bucket", "a", F.col("doc_id").alias("b")), "buckets")
 
-    firsts = written(_confirmed(members.where("a != b").select("a", "b").distinct(), docs, words, percent), "links")
+    # Only documents that share a bucket are compared; the texts of others are not moved.
+    sharing = sent_if_small(written(members.select(F.col("b").alias("id")).distinct(), "sharing"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    texts = written(texts.join(sharing, "id", "left_semi"), "texts")
+    firsts = written(_confirmed(members.where("a != b").select("a", "b").distinct(), texts, words, percent), "links")
     found = written(components(firsts), "components")
     # Buckets whose members the first pairs did not bring together: compare what still lies apart.
     placed = members.join(found, members["b"] == found["node"], "left").select("bucket", "b", F.coalesce("component_id", "b").alias("component"))
-    apart = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n"))
-    placed = written(placed.join(apart.where("low != high and n > 2").select("bucket", "n"), "bucket"), "apart")
-    links = firsts.unionByName(_links_between(placed, docs, words, percent)).unionByName(copies)
+    sizes = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    apart = sizes.groupBy("bucket").agg(F.sum("size").alias("n"), F.count("*").alias("parts"), F.max(F.struct("size", "component")).alias("largest"))
+    placed = written(placed.join(apart.where("parts > 1 and n > 2").drop("parts"), "bucket"), "apart")
+    links = firsts.unionByName(_links_between(placed, texts, words, percent)).unionByName(copies)
     found = components(links)
     return (
         sketches.select("doc_id", "n_shingles")
