@@ -14,13 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vitalwatch.llm.native import fold_ascii, let, window_hashes, words_of
-from vitalwatch.llm.tables import written
+from vitalwatch.llm.tables import sent_if_small, written
 
 SHINGLE = 5
 #: Bits that may differ. Sets at a similarity of 0.8 differ in 10 of 64 on average, in 3 standard deviations more once in 700 pairs, in this many hardly ever.
 RADIUS = 23
-#: Shingles of items up to this number travel to every task; beyond it Spark shuffles both sides.
-BROADCAST_ROWS = 1_000_000
 _LANES = 0x0000000100000001
 
 
@@ -67,15 +65,15 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8) ->
     items = items.groupBy("item_id", "hashes").count().where(F.size("hashes") > 0)
     items = items.select(F.xxhash64("item_id", "hashes").alias("item"), "item_id", "hashes")
     wanted = written(items.select("item", "item_id", F.posexplode("hashes").alias("offset", "h"), F.size("hashes").alias("length")), "items")
-    lookup = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
 
     texts = docs.where("doc_id is not null and text is not null")
     texts = texts.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     places = texts.select("doc_id", "version", F.posexplode(_shingles("text")).alias("at", "h"))
-    windows = places.join(lookup, "h").select("doc_id", "version", "item", "length", (F.col("at") - F.col("offset")).alias("start"))
+    windows = places.join(sent_if_small(wanted), "h").select("doc_id", "version", "item", "length", (F.col("at") - F.col("offset")).alias("start"))
     windows = written(windows.distinct(), "windows")
 
     shared = windows.groupBy("doc_id", "version").agg(F.collect_set(F.struct("item", "length", "start")).alias("windows"))
+    shared = sent_if_small(written(shared, "shared"))  # so that texts without a hit stay where they are
     inside = lambda h, w: F.slice(h, F.greatest(w["start"], F.lit(0)) + 1, w["length"] + F.least(w["start"], F.lit(0)))
     cut = texts.join(shared, ["doc_id", "version"]).select(
         "doc_id", "version", F.explode(let(_shingles("text"), lambda h: F.transform("windows", lambda w: F.struct(w["item"], w["start"], inside(h, w))))).alias("w")
