@@ -32,7 +32,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vitalwatch.config import DEFAULT_RANGES, VitalRanges
+from vitalwatch.config import DEFAULT_RANGES, RANGE_VITALS, VitalRanges
 from vitalwatch.functions.parsing import blood_pressure_parts
 from vitalwatch.schema import FINDINGS, SNAPSHOT_FIELDS
 
@@ -354,3 +354,15 @@ def vital_checks(readings: DataFrame, ranges: VitalRanges = DEFAULT_RANGES, keep
         checks.append(F.when(_guard(vital, True), F.struct(F.lit(vital).alias("vital"), severity.alias("severity"))))
     checked = with_pressure(readings).select("seq", *keep, F.explode(F.array(*checks)).alias("c"))
     return checked.where("c is not null").select("seq", *keep, "c.vital", "c.severity")
+
+
+def with_vital_values(readings: DataFrame) -> DataFrame:
+    """Adds ``value_<vital>`` for each vital that has a range: the value that the rules check, null if they skip it."""
+    value = lambda vital: F.when(_guard(vital, True), _value(vital).cast("double"))
+    return with_pressure(readings).withColumns({f"value_{vital}": value(vital) for vital in RANGE_VITALS}).drop(SYS, DIA)
+
+
+def vital_values(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``keep``, vital and value: a row for each vital with a range that a reading lets the rules check."""
+    rows = [F.struct(F.lit(vital).alias("vital"), F.col(f"value_{vital}").alias("value")) for vital in RANGE_VITALS]
+    return with_vital_values(readings).select(*keep, F.inline(F.array(*rows))).where("value is not null")

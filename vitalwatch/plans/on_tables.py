@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from vitalwatch.config import VitalRanges, ranges_from_table
 from vitalwatch.operators import alerts as A
 from vitalwatch.operators import histories as H
+from vitalwatch.operators import labels as L
 from vitalwatch.operators import outliers as O
+from vitalwatch.operators import patients as I
 from vitalwatch.operators import profiling as P
 from vitalwatch.operators import render as T
 from vitalwatch.operators import reports as R
@@ -311,6 +313,35 @@ def curate_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return curate(_readings(spark, base_dir), os.path.join(out, "readings"), os.path.join(out, "undated"))
 
 
+# --- patients and labels ------------------------------------------------------
+
+def build_patient_register(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every patient of the four feeds once; the patient of each stored spelling is written beside the register."""
+    out = os.path.join(new_work_dir(spark, "patients"), "spellings")
+    messages = J.scan_jsonl(read_table(spark, base_dir, "vital_messages"))
+    others = [read_table(spark, base_dir, name) for name in ("clinician_findings", "raw_measurements")]
+    spellings = I.patient_spellings(_readings(spark, base_dir), messages, *others)
+    spellings.write.parquet(out)
+    return I.patient_register(spark.read.schema(spellings.schema).parquet(out))
+
+
+def find_monitoring_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    return I.monitoring_gaps(_readings(spark, base_dir))
+
+
+def release_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The readings under fresh pseudonyms, whose table stays in the session's work folder."""
+    return I.release_readings(_readings(spark, base_dir), os.path.join(new_work_dir(spark, "release"), "pseudonyms"))
+
+
+def calibrate_ranges(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.calibrate_ranges(_readings(spark, base_dir))
+
+
+def learn_anomaly_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return L.learn_anomaly_labels(_readings(spark, base_dir), new_work_dir(spark, "labels"))
+
+
 # --- windows ----------------------------------------------------------------
 
 def window_averages(spark: SparkSession, base_dir: str) -> DataFrame:
