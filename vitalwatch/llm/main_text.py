@@ -3,13 +3,16 @@
 A page is read as a flat list of text blocks. Each has its number of words and
 the share of them inside links, those of its two neighbours, and whether an
 enclosing element names itself an article or page furniture. The tree is
-trained on the labelled blocks below.
+trained on the labelled blocks below: links beside other links are a menu, a
+link between plain paragraphs is one of them.
 """
 
 from __future__ import annotations
 
 import functools
 import re
+from bisect import bisect
+from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -19,16 +22,21 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SILENT = frozenset("script style noscript template head title textarea select option button svg math iframe object canvas audio video".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+SILENT = frozenset("script style noscript template head title textarea select option button svg annotation annotation-xml iframe object canvas audio video".split())
+INLINE = frozenset(
+    "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var wbr "
+    "math semantics mrow mi mn mo ms mtext mspace mfrac msqrt mroot msup msub msubsup munder mover munderover mstyle mpadded mphantom mfenced menclose".split()
+)
 FURNITURE = frozenset("nav footer aside form menu dialog header".split())
 MAIN = frozenset("article main".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE_NAME = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|sidebar|menu|nav\w*|breadcrumbs?|footer|header|masthead|cookies?|consent|notice|popup|modal|"
-    r"comments?|respond|disqus|share|social|related|newsletter|subscribe|widget|login|search)(?:$|[\s_-])",
+    r"comments?|respond|disqus|related|newsletter|subscribe|widget)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names of furniture that also occur around content, such as a share price or search results.
+_DOUBTFUL_NAME = re.compile(r"(?:^|[\s_-])(?:share|social|search|login)(?:$|[\s_-])", re.IGNORECASE)
 #: Names that say what a layout has or lacks, not what the element is, and names of elements whose articles are replies or teasers.
 _LAYOUT_NAME = re.compile(r"(?<!\S)(?:has|with|without|no)[_-]\S+", re.IGNORECASE)
 _ASIDE_NAME = re.compile(r"(?<!\S)(?:(?:\S*[_-])?comments?(?:[_-](?:area|list|section))?|respond|disqus\S*|related\S*)(?!\S)", re.IGNORECASE)
@@ -56,65 +64,52 @@ _IMPLIED = {
 }
 _P = frozenset(["p"]), frozenset("button object template table caption td th".split())
 
-#: words, link share, words before, link share before, words after, link share after, in furniture, in an article; kept
+#: words, link share; the same of the block before and after (0 for none); furniture, in an article; kept
 LABELLED = """
-60 0.00  8 0.00 45 0.00 0 1 1
- 1 0.00 60 0.00 50 0.00 0 1 1
- 8 0.00  4 1.00 60 0.00 0 1 1
- 5 0.00  0 0.00  3 0.00 0 1 1
- 3 0.00  5 0.00  0 0.00 0 1 1
-25 0.20 30 0.00 20 0.00 0 1 1
-12 0.40 40 0.00 30 0.10 0 1 1
- 2 0.00  2 0.00  2 0.00 0 1 1
- 6 1.00 50 0.00  5 1.00 0 1 0
- 4 1.00  6 1.00  4 1.00 0 1 0
-15 0.95 40 0.00 12 1.00 0 1 0
- 3 0.90  3 1.00  0 0.00 0 1 0
-12 0.00 30 0.00 20 0.00 1 1 0
-60 0.00 70 0.00 50 0.00 1 1 0
- 9 0.00  1 1.00  8 0.00 1 0 0
-70 0.00 60 0.00  3 0.00 1 0 0
- 1 1.00  1 1.00  1 1.00 1 0 0
-30 0.00  4 1.00 10 0.00 1 0 0
-14 0.10 60 0.00  0 0.00 1 0 0
- 2 0.00  0 0.00  1 1.00 1 0 0
-55 0.05  7 0.00 48 0.00 0 0 1
-30 0.00 55 0.00 26 0.00 0 0 1
-22 0.10 20 0.00 33 0.00 0 0 1
-18 0.00 40 0.00  5 0.00 0 0 1
- 7 0.00 50 0.00 60 0.00 0 0 1
- 6 0.00  3 1.00 58 0.00 0 0 1
-40 0.90 35 0.90 20 1.00 0 0 0
- 5 0.80  6 1.00  4 1.00 0 0 0
- 2 1.00  1 1.00  3 1.00 0 0 0
- 4 0.00  2 1.00  3 1.00 0 0 0
- 3 0.00 30 0.00  2 1.00 0 0 0
- 8 0.00  6 0.50  0 0.00 0 0 0
- 5 0.00  4 0.00  6 0.00 0 0 1
-60 0.00 50 0.00  0 0.00 0 0 1
-99 0.00  0 0.00  0 0.00 0 0 1
- 9 0.00  0 0.00  0 0.00 0 0 1
- 8 0.00 40 0.00  0 0.00 0 0 1
- 7 0.00  6 0.00  0 0.00 0 0 1
- 8 0.00  1 1.00  0 0.00 0 0 1
- 3 0.00  1 1.00  0 0.00 0 0 1
- 3 0.00  0 0.00  0 0.00 0 0 1
-45 0.00 30 0.00  1 1.00 0 0 1
-12 0.00 40 0.00  2 1.00 0 0 1
- 6 0.00 40 0.00  1 1.00 0 0 1
-60 0.00  9 1.00 50 0.00 0 0 1
-30 0.00  9 1.00  0 0.00 0 0 1
-30 0.00 12 1.00  6 1.00 0 0 1
- 5 0.00  3 1.00 40 0.00 0 0 1
- 4 0.00  9 1.00  6 0.00 0 0 1
-70 0.00  1 1.00  1 1.00 0 0 1
-50 0.00  2 1.00  0 0.00 0 0 1
- 3 0.00  0 0.00 55 0.00 0 0 1
- 2 0.00  1 1.00 40 0.00 0 0 1
- 1 0.00 60 0.00 50 0.00 0 0 1
- 4 0.00 45 0.00 30 0.00 0 0 1
- 5 0.00 40 0.00  0 0.00 0 0 1
- 2 0.00  3 0.00  1 0.00 0 0 1
+ 1 0.0   0 0.0   0 0.0  0 1  1
+ 3 0.0   2 1.0   2 1.0  0 1  1
+90 0.0  30 0.3   0 0.0  0 1  1
+ 3 0.3  12 1.0   0 0.0  0 1  1
+90 0.3  30 0.3   2 1.0  0 1  1
+ 1 0.7  40 0.0   2 1.0  0 1  0
+ 3 0.7  12 1.0  12 1.0  0 1  0
+ 6 0.7   3 0.0   3 0.0  0 1  1
+ 6 0.7  30 0.3  30 0.3  0 1  1
+ 9 0.7   3 0.0   2 1.0  0 1  0
+25 0.7   2 1.0  40 0.0  0 1  0
+25 1.0   2 1.0   3 0.0  0 1  0
+90 1.0   2 1.0  12 1.0  0 1  0
+90 1.0   0 0.0  30 0.3  0 1  1
+ 1 0.0  30 0.3  12 1.0  0 0  1
+ 1 0.0   2 1.0  12 1.0  0 0  0
+ 1 0.0   2 1.0  40 0.0  0 0  1
+ 3 0.0  12 1.0   2 1.0  0 0  0
+ 6 0.0   2 1.0  12 1.0  0 0  1
+ 1 0.3   3 0.0   2 1.0  0 0  1
+ 3 0.3  12 1.0  40 0.0  0 0  1
+ 3 0.3   2 1.0   2 1.0  0 0  0
+ 3 0.3   0 0.0  12 1.0  0 0  1
+ 9 0.3   2 1.0  12 1.0  0 0  1
+ 3 0.7  30 0.3  30 0.3  0 0  0
+90 0.7   0 0.0   0 0.0  0 0  1
+ 1 1.0   0 0.0  40 0.0  0 0  0
+ 9 0.3  30 0.3  12 1.0  1 1  1
+90 0.7   3 0.0   0 0.0  1 1  0
+25 1.0   3 0.0   2 1.0  1 1  0
+ 3 0.0   3 0.0   0 0.0  1 0  0
+25 0.3   2 1.0   3 0.0  1 0  1
+ 9 0.7   0 0.0  30 0.3  1 0  0
+25 0.7  30 0.3  40 0.0  1 0  0
+25 1.0  40 0.0  40 0.0  1 0  0
+ 1 0.7   0 0.0  40 0.0  2 1  0
+ 9 0.7  40 0.0   2 1.0  2 1  0
+ 9 0.7  12 1.0   2 1.0  2 1  0
+ 3 1.0  30 0.3  12 1.0  2 1  0
+ 3 0.0  40 0.0  12 1.0  2 0  0
+25 0.0  40 0.0   3 0.0  2 0  0
+90 0.0  12 1.0  30 0.3  2 0  0
+ 6 0.3   2 1.0  40 0.0  2 0  0
+25 0.3  12 1.0   2 1.0  2 0  0
 """
 
 
@@ -137,7 +132,9 @@ class _Blocks(HTMLParser):
         self.parts: list[str] = []
         self.linked = 0
         self.open: list[_Open] = []
-        self.around = [0]  # of each furniture element, the one around it
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # where the elements of a tag lie in ``open``
+        self.blocks_open: list[int] = []  # the same for all but inline elements
+        self.around, self.doubtful = [0], [False]  # of each furniture element, the one around it, and whether its name is doubtful
         self.articles = [_Open()]
 
     def _end_block(self) -> None:
@@ -147,16 +144,21 @@ class _Blocks(HTMLParser):
             self.blocks.append((text, self.linked, inside.furniture, inside.article))
         self.parts, self.linked = [], 0
 
+    def _close_from(self, k: int) -> None:
+        for element in self.open[k:]:
+            self.places[element.tag].pop()
+        del self.open[k:]
+        while self.blocks_open and self.blocks_open[-1] >= k:
+            self.blocks_open.pop()
+
     def _end_implied(self, ended: frozenset[str], borders: frozenset[str]) -> None:
         """End the outermost of the ``ended`` elements that are open within the nearest border."""
-        last = None
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k].tag in borders:
-                break
-            if self.open[k].tag in ended:
-                last = k
-        if last is not None:
-            del self.open[last:]
+        there = [places for tag in ended if (places := self.places.get(tag))]
+        if there:
+            border = max((places[-1] for tag in borders if (places := self.places.get(tag))), default=-1)
+            inside = [places[k] for places in there if (k := bisect(places, border)) < len(places)]
+            if inside:
+                self._close_from(min(inside))
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -164,7 +166,7 @@ class _Blocks(HTMLParser):
         elif tag == "br":
             self.parts.append(" ")
         if self.open and self.open[-1].tag == "head" and tag not in _IN_HEAD:
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         if tag in _ENDS_P:
             self._end_implied(*_P)
         if tag in _IMPLIED:
@@ -173,13 +175,18 @@ class _Blocks(HTMLParser):
             return
         _, silent, furniture, article, aside = self.open[-1] if self.open else _Open()
         named = _LAYOUT_NAME.sub("", " ".join(v for k, v in attrs if v and k in ("class", "id", "role")))
-        if tag not in ("html", "body", "article", "main") and (tag in FURNITURE or _FURNITURE_NAME.search(named)):
+        certain = tag in FURNITURE or _FURNITURE_NAME.search(named)
+        if tag not in ("html", "body", "article", "main") and (certain or _DOUBTFUL_NAME.search(named)):
             self.around.append(furniture)
+            self.doubtful.append(not certain)
             furniture = len(self.around) - 1
         if tag not in ("html", "body", "main"):
             aside = aside or tag in _ASIDE or bool(_ASIDE_NAME.search(named))
         if tag in MAIN:
             article = len(self.articles)
+        self.places[tag].append(len(self.open))
+        if tag not in INLINE:
+            self.blocks_open.append(len(self.open))
         self.open.append(_Open(tag, silent or tag in SILENT, furniture, article, aside))
         if tag in MAIN:
             self.articles.append(self.open[-1])
@@ -190,19 +197,16 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self._end_block()
-        for k in range(len(self.open) - 1, -1, -1):
-            if self.open[k].tag == tag:
-                del self.open[k:]
-                return
-            if tag in INLINE and self.open[k].tag not in INLINE:
-                return
+        places = self.places.get(tag)
+        if places and not (tag in INLINE and self.blocks_open and places[-1] < self.blocks_open[-1]):
+            self._close_from(places[-1])
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1].tag == "head" and data.strip():
-            self.open.pop()
+            self._close_from(len(self.open) - 1)
         if not (self.open and self.open[-1].silent):
             self.parts.append(data)
-            if any(o.tag == "a" for o in self.open):
+            if self.places.get("a"):
                 self.linked += len(data.split())
 
     def close(self) -> None:
@@ -231,15 +235,18 @@ class _Blocks(HTMLParser):
 
 
 def page_blocks(html: str | None) -> list[list]:
-    """[text, linked words, in furniture, in an article] of each text block, in page order; null has none.
+    """[text, linked words, furniture, in an article] of each text block, in page order; null has none.
 
-    What wraps the page's main article is no furniture, whatever its name.
+    Furniture is 2, 1 if all names that say so are doubtful, or 0. What wraps the
+    page's main article is none, whatever its name.
     """
     parser = _Blocks()
     parser.feed((html or "").removesuffix("<"))  # a page cut off there has begun a tag, not a text
     parser.close()
-    wrappers = parser.wrappers()
-    return [[text, linked, furniture not in wrappers, article > 0] for text, linked, furniture, article in parser.blocks]
+    wrappers, degree = parser.wrappers(), [0]
+    for k in range(1, len(parser.around)):
+        degree.append(0 if k in wrappers else max(degree[parser.around[k]], 1 if parser.doubtful[k] else 2))
+    return [[text, linked, degree[furniture], article > 0] for text, linked, furniture, article in parser.blocks]
 
 
 def _features(blocks: list[list]) -> np.ndarray:
@@ -252,22 +259,16 @@ def _features(blocks: list[list]) -> np.ndarray:
 
 
 def _grow(x: np.ndarray, y: np.ndarray) -> tuple | bool:
-    """(feature, limit, tree up to it, tree above) by least Gini impurity, until leaves are pure.
-
-    Lengths and neighbours are asked about only where links and enclosing elements don't help.
-    """
+    """(feature, limit, tree up to it, tree above) by least Gini impurity, until leaves are pure."""
     best = None
-    for features in ((6, 7, 1), (0, 2, 4, 3, 5)):
-        if best or not 0 < y.sum() < len(y):
-            break
-        for k in features:
-            values = np.unique(x[:, k])
-            for limit in (values[1:] + values[:-1]) / 2:
-                low = x[:, k] <= limit
-                impurity = sum(len(s) * s.mean() * (1 - s.mean()) for s in (y[low], y[~low]))
-                if impurity < (best[0] if best else len(y) * y.mean() * (1 - y.mean())) - 1e-9:
-                    best = impurity, k, limit, low
-    if best is None:
+    for k in range(x.shape[1]):
+        values = np.unique(x[:, k])
+        for limit in (values[1:] + values[:-1]) / 2:
+            low = x[:, k] <= limit
+            impurity = sum(len(s) * s.mean() * (1 - s.mean()) for s in (y[low], y[~low]))
+            if best is None or impurity < best[0] - 1e-9:
+                best = impurity, k, limit, low
+    if best is None or not 0 < y.sum() < len(y):
         return bool(y.mean() > 0.5)
     _, k, limit, low = best
     return k, limit, _grow(x[low], y[low]), _grow(x[~low], y[~low])
@@ -297,7 +298,11 @@ def main_text(html: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html, any others); null html has no text."""
+    """(page_id, url, text, n_chars) of every row of ``pages`` (page_id, url, html, any others).
+
+    Null and empty html has an empty text. Repeated rows are returned each time,
+    and an empty table gives an empty result.
+    """
 
     def extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
