@@ -54,6 +54,20 @@ def url_tokens(url: Column) -> Column:
     )
 
 
+def _without_companions(items: DataFrame, least: float) -> DataFrame:
+    """``items`` without tokens that occur in just the same rows as another one.
+
+    Each would double the number of combinations. Only tokens of ``least`` rows or
+    more are looked at, which are few, as others are not mined.
+    """
+    marks = lambda t: t.startswith(_LABEL) | t.startswith(_SOURCE)
+    tokens = items.select(F.xxhash64("items").cast("decimal(38,0)").alias("row"), F.explode("items").alias("token")).where(~marks(F.col("token")))
+    rows = tokens.groupBy("token").agg(F.count("*").alias("n"), F.sum("row").alias("rows")).where(F.col("n") >= least)
+    together = rows.groupBy("n", "rows").agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1)
+    companions = [t for r in together.collect() for t in r.tokens[1:]]
+    return items.withColumn("items", F.array_except("items", F.array(*map(F.lit, companions)))) if companions else items
+
+
 def mine_rules(judged: DataFrame, support: float = 0.01, confidence: float = 0.9) -> list[tuple[frozenset[str], str, float]]:
     """(tokens, label, confidence) mined from the labelled URLs of ``judged`` (url, label, source); the surest and shortest first.
 
@@ -61,14 +75,15 @@ def mine_rules(judged: DataFrame, support: float = 0.01, confidence: float = 0.9
     have one source only repeats it, and where that source ends nothing is known
     about the combination; so it becomes a rule only if several sources agree,
     on LEAST_URLS at least. A combination is left out if part of it already says
-    the same as surely. The least support bounds how many there can be, whatever the number of URLs.
+    the same as surely. Of tokens that always occur together one stands for all.
     """
     marks = F.array(F.concat(F.lit(_LABEL), "label"), F.concat(F.lit(_SOURCE), "source"))
     items = judged.where("url is not null and label is not null and source is not null").select(F.concat(url_tokens(F.col("url")), marks).alias("items"))
     count = items.count()
     if count < LEAST_URLS:
         return []
-    mined = FPGrowth(minSupport=max(support, LEAST_URLS / count), minConfidence=confidence).fit(items).associationRules
+    least = max(support, LEAST_URLS / count)
+    mined = FPGrowth(minSupport=least, minConfidence=confidence).fit(_without_companions(items, least * count)).associationRules
     plain = ~F.exists("antecedent", lambda t: t.startswith(_LABEL) | t.startswith(_SOURCE))
     mined = mined.where(plain & (F.col("consequent")[0].startswith(_LABEL) | F.col("consequent")[0].startswith(_SOURCE)))
     mined = mined.select("antecedent", "consequent", "confidence").collect()
