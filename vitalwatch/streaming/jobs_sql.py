@@ -1,4 +1,4 @@
-"""Independent DuckDB SQL for the stateless stream alert jobs, whose final sinks equal these batch results."""
+"""Independent DuckDB SQL for the stream alert jobs, whose final results equal these batch results."""
 
 from vitalwatch.operators.rules_sql import ALERTS_CTE
 
@@ -16,3 +16,15 @@ STREAM_ALERT_MONITOR_SQL = ALERTS_CTE + f"""SELECT seq, patient_id, timestamp,
   {_EVENT_TIME} AS event_time,
   level, CAST(len(findings) AS INTEGER) AS n_findings
 FROM alerts"""
+
+_PATIENT = "nullif(lower(trim(patient_id, chr(32) || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))), '')"
+
+OPEN_ALERTS_SQL = ALERTS_CTE.rstrip() + f""",
+observed AS (SELECT {_PATIENT} AS patient, max({_EVENT_TIME}) AS last_time FROM clinician_findings GROUP BY patient),
+timed AS (SELECT {_PATIENT} AS patient, {_EVENT_TIME} AS event_time, level FROM alerts)
+SELECT patient AS patient_id, count(*) AS n_open, min(event_time) AS open_since,
+  ['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'][max(list_position(['LOW', 'MEDIUM', 'HIGH', 'CRITICAL'], level))] AS level
+FROM timed LEFT JOIN observed USING (patient)
+WHERE patient IS NOT NULL AND event_time IS NOT NULL AND (last_time IS NULL OR event_time > last_time)
+GROUP BY patient
+"""
