@@ -81,13 +81,10 @@ class OpenAlerts:
         return rows.groupBy("patient_id", "event_time").agg(F.sum("n").alias("n"), F.max("rank").alias("rank"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        times = batch.groupBy("patient_id", "event_time").agg(
-            F.count("rank").alias("n"), F.max("rank").alias("rank"), F.bool_or(F.col("rank").isNull()).alias("observed")
-        )
-        times = times.persist(StorageLevel.DISK_ONLY)
-        new = times.where("n > 0").drop("observed")
+        events = batch.persist(StorageLevel.DISK_ONLY)
+        new = events.where("rank is not null").groupBy("patient_id", "event_time").agg(F.count("*").alias("n"), F.max("rank").alias("rank"))
         known = self.entries.read(before=batch_id).select("patient_id", F.col("observed_at").alias("earlier"))
-        present = times.groupBy("patient_id").agg(F.max(F.when(F.col("observed"), F.col("event_time"))).alias("latest"))
+        present = events.groupBy("patient_id").agg(F.max(F.when(F.col("rank").isNull(), F.col("event_time"))).alias("latest"))
         present = present.join(known, "patient_id", "left").select("patient_id", F.greatest("latest", "earlier").alias("observed_at"))
         counted = _still_open(present, self.alerts.read(before=batch_id).unionByName(new)).groupBy("patient_id").agg(
             F.max("observed_at").alias("observed_at"),
@@ -97,7 +94,7 @@ class OpenAlerts:
         )
         self.entries.write(counted, batch_id)
         self.alerts.write(new, batch_id)  # after the entries, which tell a merge what is settled
-        times.unpersist()
+        events.unpersist()
 
     def read(self) -> DataFrame:
         """One row per patient with an open alert: patient_id, n_open, open_since, and the highest level."""
