@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from vitalwatch.llm.decontamination import _fingerprints, benchmark_passages, without_benchmark
+from vitalwatch.llm.decontamination import RADIUS, _fingerprints, benchmark_passages, resembled_items, without_benchmark
 from vitalwatch.llm.near_duplicates import _meetings, near_duplicates, one_of_each_group
 from vitalwatch.llm.quality import judge_quality, text_statistics
 from vitalwatch.llm.repeated_passages import repeated_passages
@@ -135,6 +135,19 @@ def test_benchmark_passages_match_brute_force(spark, texts):
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {d for d, _ in wanted}
 
 
+def test_blocks_find_every_item_within_the_radius(spark):
+    draw, signed = random.Random(7), lambda x: x - (x >> 63 << 64)
+    items = [(k, 20 + k % 2, draw.getrandbits(64)) for k in range(20)]
+    windows = []
+    for _, length, item in items:
+        for bits in (0, 3, RADIUS - 1, RADIUS, RADIUS, RADIUS, RADIUS + 1):
+            windows.append((len(windows), length, item ^ sum(1 << b for b in draw.sample(range(64), bits))))
+    wanted = {(w, i) for w, n, x in windows for i, m, y in items if n == m and (x ^ y).bit_count() <= RADIUS}
+    rows = [spark.createDataFrame([(k, n, signed(x)) for k, n, x in side], f"{name} long, length int, fingerprint long") for name, side in (("window", windows), ("item", items))]
+    found = [(r.window, r.item) for r in resembled_items(*rows).collect()]
+    assert len(found) == len(wanted) and set(found) == wanted
+
+
 def test_fingerprints_of_very_long_items(spark):
     hashes = spark.range(70_000).selectExpr("1 as item", "if(id % 3 = 0, 5L, -2L) as h")
     assert _fingerprints(hashes, ["item"]).first().fingerprint == -2

@@ -1,15 +1,19 @@
 """Benchmark passages in documents, found by SimHash over windows as long as the item.
 
 A window can only resemble an item if they share a shingle, so windows are
-laid where a shared one puts the item's start. Window and item fingerprints
-are cut into more blocks than bits may differ; by the pigeonhole principle
-fingerprints within the radius agree in a whole block, and blocks are matched
-by equality. Candidates within the radius are then confirmed on their
-weighted shingles: the smaller over the larger counts of each, summed.
+laid where a shared one puts some item's start. Which items a window resembles
+is then looked up by its fingerprint among all items of its length. Both
+fingerprints are cut into blocks; by the pigeonhole principle those within the
+radius nearly agree in one of them, so each item is listed under every value
+near its own in each block, and blocks are matched by equality. Candidates
+within the radius are confirmed on their weighted shingles: the smaller over
+the larger counts of each, summed.
 """
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,9 @@ from vitalwatch.llm.tables import sent_if_small, written
 SHINGLE = 5
 #: Bits that may differ. Sets at a similarity of 0.8 differ in 10 of 64 on average, in 3 standard deviations more once in 700 pairs, in this many hardly ever.
 RADIUS = 23
+#: Blocks of a fingerprint. RADIUS bits spread over them leave one with NEAR differing bits at most.
+BLOCKS = 8
+NEAR = RADIUS // BLOCKS
 _LANES = 0x0000000100000001
 
 
@@ -42,15 +49,23 @@ def _fingerprints(shingles: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def _blocks(fingerprint: str) -> Column:
-    """The fingerprint in RADIUS + 1 pieces, each with its number in front."""
-    count = RADIUS + 1
-    borders = [64 * k // count for k in range(count + 1)]
-    return F.array(
-        *[
-            F.shiftrightunsigned(fingerprint, a).bitwiseAND(F.lit((1 << (b - a)) - 1)) + F.lit(k << 8)
-            for k, (a, b) in enumerate(zip(borders, borders[1:], strict=False))
-        ]
-    )
+    """The fingerprint in BLOCKS pieces, each with its number in front."""
+    width = 64 // BLOCKS
+    piece = lambda k: F.shiftrightunsigned(fingerprint, k * width).bitwiseAND(F.lit((1 << width) - 1)) + F.lit(k << width)
+    return F.array(*map(piece, range(BLOCKS)))
+
+
+def resembled_items(windows: DataFrame, items: DataFrame) -> DataFrame:
+    """The rows of ``windows`` with each row of ``items`` of the same length and a fingerprint within RADIUS bits.
+
+    Both have length and fingerprint and share no other column; the fingerprint of ``items`` is left out.
+    """
+    masks = [sum(1 << bit for bit in bits) for n in range(NEAR + 1) for bits in combinations(range(64 // BLOCKS), n)]
+    near = F.array(*map(F.lit, masks))
+    listed = items.withColumnRenamed("fingerprint", "item_print").withColumn("block", F.explode(_blocks("item_print")))
+    listed = listed.withColumn("mask", F.explode(near)).withColumn("block", F.col("block").bitwiseXOR(F.col("mask"))).drop("mask")
+    found = windows.withColumn("block", F.explode(_blocks("fingerprint"))).join(sent_if_small(written(listed, "listed")), ["length", "block"])
+    return found.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS).drop("block", "item_print").distinct()
 
 
 def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8) -> DataFrame:
@@ -69,23 +84,19 @@ def benchmark_passages(docs: DataFrame, items: DataFrame, least: float = 0.8) ->
     texts = docs.where("doc_id is not null and text is not null")
     texts = texts.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("version"), "text")
     places = texts.select("doc_id", "version", F.posexplode(_shingles("text")).alias("at", "h"))
-    windows = places.join(sent_if_small(wanted), "h").select("doc_id", "version", "item", "length", (F.col("at") - F.col("offset")).alias("start"))
+    windows = places.join(sent_if_small(wanted), "h").select("doc_id", "version", "length", (F.col("at") - F.col("offset")).alias("start"))
     windows = written(windows.distinct(), "windows")
 
-    shared = windows.groupBy("doc_id", "version").agg(F.collect_set(F.struct("item", "length", "start")).alias("windows"))
+    shared = windows.groupBy("doc_id", "version").agg(F.collect_set(F.struct("length", "start")).alias("windows"))
     shared = sent_if_small(written(shared, "shared"))  # so that texts without a hit stay where they are
     inside = lambda h, w: F.slice(h, F.greatest(w["start"], F.lit(0)) + 1, w["length"] + F.least(w["start"], F.lit(0)))
     cut = texts.join(shared, ["doc_id", "version"]).select(
-        "doc_id", "version", F.explode(let(_shingles("text"), lambda h: F.transform("windows", lambda w: F.struct(w["item"], w["start"], inside(h, w))))).alias("w")
+        "doc_id", "version", F.explode(let(_shingles("text"), lambda h: F.transform("windows", lambda w: F.struct(w["length"], w["start"], inside(h, w))))).alias("w")
     )
-    cut = cut.toDF("doc_id", "version", "w").select("doc_id", "version", F.col("w.*")).toDF("doc_id", "version", "item", "start", "hashes")
-    cut = written(cut.distinct(), "cut")
-    keys = ["doc_id", "version", "item", "start"]
+    keys = ["doc_id", "version", "length", "start"]
+    cut = written(cut.toDF("doc_id", "version", "w").select("doc_id", "version", "w.*").toDF(*keys, "hashes").distinct(), "cut")
     prints = _fingerprints(cut.select(*keys, F.explode("hashes").alias("h")), keys)
-    item_prints = _fingerprints(wanted, ["item", "item_id"]).select("item", "item_id", F.col("fingerprint").alias("item_print"))
-    blocks = prints.select("*", F.explode(_blocks("fingerprint")).alias("block"))
-    close = blocks.join(item_prints.select("*", F.explode(_blocks("item_print")).alias("block")), ["item", "block"])
-    close = close.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("item_print"))) <= RADIUS).select(*keys, "item_id").distinct()
+    close = resembled_items(prints.drop("n"), _fingerprints(wanted, ["item", "item_id", "length"]).drop("n"))
 
     pairs = close.join(cut, keys).join(items.select("item", F.col("hashes").alias("item_hashes")), "item")
     times = lambda hashes, h: F.size(F.filter(hashes, lambda x: x == h))
