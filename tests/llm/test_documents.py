@@ -176,3 +176,10 @@ def test_rules_are_learned_from_labels(spark):
 def test_empty_tables(spark, operator):
     assert operator(table(spark, [])).count() == 0
     assert benchmark_passages(table(spark, []), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_no_documents_are_judged_by_no_labels(spark):
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    assert judge_quality(table(spark, []), labels).count() == 0
+    plain = " ".join(f"word{k}" for k in range(20))
+    assert sorted(r.kept for r in judge_quality(table(spark, [plain, None, ""]), labels).collect()) == [False, False, True]

@@ -17,12 +17,13 @@ from vitalwatch.llm.tables import written
 LEAF_BYTES, FANOUT = 1 << 16, 16
 
 
-def warc_records(pages: DataFrame, pages_a_file: int = 1000) -> DataFrame:
+def warc_records(pages: DataFrame, pages_a_file: int = 1000, captured: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """(file, offset, record) of every row of ``pages`` (page_id, url, html) as a WARC 1.1 resource record.
 
     Files hold runs of page_id; rows without one are dealt over files of their
     own by a hash. Null url and html count as empty. Offsets are those in the
-    uncompressed file.
+    uncompressed file. ``captured`` is the time in UTC at which the pages were
+    fetched; every record must state one, so an unknown time is that of the epoch.
     """
     url, html = F.coalesce("url", F.lit("")), F.coalesce("html", F.lit(""))
     page = F.col("page_id").cast("long")
@@ -30,7 +31,7 @@ def warc_records(pages: DataFrame, pages_a_file: int = 1000) -> DataFrame:
     digest = F.md5(F.concat_ws("\n", page, url, html))
     key = F.regexp_replace(digest, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
     head = F.concat(
-        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), key, F.lit(">\r\nWARC-Target-URI: "), F.regexp_replace(url, "[\r\n]", "%0A"),
+        F.lit("WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <urn:uuid:"), key, F.lit(f">\r\nWARC-Date: {captured}\r\nWARC-Target-URI: "), F.regexp_replace(url, "[\r\n]", "%0A"),
         F.lit("\r\nContent-Type: text/html\r\nContent-Length: "), F.octet_length(html).cast("string"), F.lit("\r\n\r\n"),
     )
     rows = pages.select(F.format_string("pages-%d.warc", name).alias("file"), page.alias("page"), F.concat(head, html, F.lit("\r\n\r\n")).alias("record"))

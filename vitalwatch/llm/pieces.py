@@ -288,7 +288,8 @@ def encode_texts(docs: DataFrame, model: bytes) -> DataFrame:
 
     ``decoded`` is the text that the ids stand for: equal to ``text``, but for
     U+2581, which pieces write for a space and which comes back as one. Null
-    texts count as empty, and an empty text has no ids.
+    texts count as empty, and an empty text has no ids. Rows that repeat a doc_id
+    are encoded each for itself, and an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(PieceModel(model))
 

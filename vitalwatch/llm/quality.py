@@ -207,7 +207,11 @@ def verdict(rules: list[Rule], name: bool = False) -> Column:
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The statistics of every document, base_failed, kept and the rule that rejected it, by rules learned from ``labels`` (doc_id, quality)."""
+    """The statistics of every document, base_failed, kept and the rule that rejected it, by rules learned from ``labels`` (doc_id, quality).
+
+    Null texts have no words and fail. Rows that repeat a doc_id are judged each
+    for itself, and an empty table gives no rows.
+    """
     statistics = written(text_statistics(docs), "statistics")
     rules = learn_rules(statistics, labels)
     return statistics.select(

@@ -158,7 +158,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Su
 
 
 def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
-    """(doc_id, score) of every row of ``docs`` (doc_id, text, any others); null counts as empty."""
+    """(doc_id, score) of every row of ``docs`` (doc_id, text, any others); null counts as empty.
+
+    Rows that repeat a doc_id are scored each for itself, and an empty table gives no rows.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -118,7 +118,8 @@ def judge_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] = HOST_RU
 
     Explicit rules decide first. Their decisions are the labels from which token
     rules are mined, and those decide the rest; a URL that no rule knows is
-    allowed. Null and malformed URLs have no tokens.
+    allowed. Null and malformed URLs have no tokens. Rows that repeat a page_id are
+    judged each for itself, and an empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     rows = pages.select(F.col("page_id").cast("long"), "url", host.alias("host"), path.alias("path"))
