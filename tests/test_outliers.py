@@ -133,3 +133,25 @@ def test_warmup_rows_equal_the_numbered_history(spark):
     warm = O.warmup_history(readings.repartition(5))
     assert warm.schema["n"].dataType == full.schema["n"].dataType
     pd.testing.assert_frame_equal(_by_seq(warm), _by_seq(full))
+
+
+def test_forests_of_many_patients_equal_single_ones(spark):
+    rng = np.random.default_rng(3)
+    rows = pd.DataFrame(rng.normal(80, 10, (700, 6)).round(1), columns=FEATURES)
+    rows["seq"], rows["patient_id"], rows["n"] = range(700), [f"p{k // 10}" for k in range(700)], [k % 10 + 1 for k in range(700)]
+    forests = O.fit_patient_forests(spark.createDataFrame(rows))
+    assert "FlatMapGroups" not in forests._jdf.queryExecution().toString(), "patients are not sent to Python one by one"
+    forests = forests.toPandas()
+    for name, train in rows.groupby("patient_id"):
+        got = forests[forests["patient_id"] == name].drop(columns="patient_id").sort_values(["tree", "node"], ignore_index=True)
+        pd.testing.assert_frame_equal(got, O.fit_forest_frame(train), check_exact=True)
+
+
+@pytest.mark.parametrize("n_rows", [2, 10, 40])
+def test_looked_up_paths_equal_walked_ones(n_rows):
+    rng = np.random.default_rng(4)
+    x = rng.normal(80, 10, (1, n_rows, 6)).round(0)
+    feat, split, size, _, _ = O._fit_forests(x, np.arange(n_rows)[None], 50, 42, 0.05)
+    rows = np.vstack([rng.normal(80, 20, (2000, 6)).round(0), x[0], np.full((1, 6), np.inf), np.full((1, 6), -np.inf)])
+    trees = feat[0], split[0], size[0]
+    np.testing.assert_array_equal(O._path_lengths(*trees)(rows), O._walked_lengths(*trees)(rows))

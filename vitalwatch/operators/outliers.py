@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -54,6 +56,8 @@ DEFAULT_CONTAMINATION = 0.05
 MAX_SAMPLES = 256
 # Readings one scoring task holds for one patient at a time.
 DEFAULT_BLOCK_ROWS = 200_000
+# Patients whose forests are grown at once.
+FORESTS = 64
 
 NODE_FIELDS = [
     StructField("tree", IntegerType()),
@@ -162,73 +166,63 @@ def _mix_array(*parts) -> np.ndarray:
     return h
 
 
-def _grow_forest(xs: np.ndarray, seed: int, depth_limit: int) -> list[np.ndarray]:
-    """Nodes of every tree, grown level by level for all trees at once.
-
-    ``xs`` holds each tree's sampled rows, shape (trees, psi, features).
-    Returns columns tree, node, feature, split, size; heap numbering, feature
-    -1 at leaves. A node is a leaf at the depth limit, with at most one row,
-    or when no feature varies in it; otherwise it splits a varying feature
-    chosen by hash at a hashed point between the feature's min and max.
+def _bounds(xs: np.ndarray, cell: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Number of rows, and lowest and highest value of each feature, in each of ``cells`` cells."""
+    order = np.argsort(cell, kind="stable")
+    size = np.bincount(cell, minlength=cells)
+    filled = np.flatnonzero(size)
+    starts = (np.cumsum(size) - size)[filled]
+    columns = np.ascontiguousarray(xs[order].T)
+    lows, highs = np.full((cells, xs.shape[1]), np.inf), np.full((cells, xs.shape[1]), -np.inf)
+    if len(filled):
+        lows[filled] = np.minimum.reduceat(columns, starts, axis=1).T
+        highs[filled] = np.maximum.reduceat(columns, starts, axis=1).T
+    return size, lows, highs
+
+
+def _grow_trees(xs: np.ndarray, number: np.ndarray, seed: int, depth_limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature, split and size of every node, indexed [tree, node], grown level by level for all trees at once.
+
+    ``xs`` holds each tree's sampled rows, shape (trees, psi, features), and
+    ``number`` each tree's number in its forest. Heap numbering; the feature is
+    -1 at leaves and -2 where there is no node. A node is a leaf at the depth
+    limit, with at most one row, or when no feature varies in it; otherwise it
+    splits a varying feature chosen by hash at a hashed point between the
+    feature's min and max.
     """
     n_trees, psi, n_feat = xs.shape
-    t_of = np.repeat(np.arange(n_trees), psi)
-    x_rows = xs.reshape(-1, n_feat)
-    local = np.zeros(n_trees * psi, dtype=np.int64)  # node of each row within its level
-    moving = np.ones(n_trees * psi, dtype=bool)  # row still sits in a node of the current level
+    nodes = (n_trees, (2 << depth_limit) - 1)
+    feature, split, sizes = np.full(nodes, -2, dtype=np.int64), np.full(nodes, np.nan), np.zeros(nodes, dtype=np.int64)
+    rows, tree = xs.reshape(-1, n_feat), np.repeat(np.arange(n_trees), psi)
+    local = np.zeros(len(rows), dtype=np.int64)  # node of each row within its level
     alive = np.ones((n_trees, 1), dtype=bool)
-    cols: list[list[np.ndarray]] = [[], [], [], [], []]
-    depth = 0
-    while alive.any():
+    for depth in range(depth_limit + 1):
         width = 1 << depth
-        first = width - 1
-        t_m, j_m, x_m = t_of[moving], local[moving], x_rows[moving]
-        size = np.zeros((n_trees, width), dtype=np.int64)
-        np.add.at(size, (t_m, j_m), 1)
-        lows = np.full((n_trees, width, n_feat), np.inf)
-        highs = np.full((n_trees, width, n_feat), -np.inf)
-        np.minimum.at(lows, (t_m, j_m), x_m)
-        np.maximum.at(highs, (t_m, j_m), x_m)
+        size, lows, highs = _bounds(rows, tree * width + local, n_trees * width)
         varying = lows < highs
-        n_var = varying.sum(axis=2)
-        leaf = alive & ((depth >= depth_limit) | (size <= 1) | (n_var == 0))
-        inner = alive & ~leaf
-
-        tt, jj = np.nonzero(leaf)
-        cols[0].append(tt)
-        cols[1].append(first + jj)
-        cols[2].append(np.full(len(tt), -1))
-        cols[3].append(np.full(len(tt), np.nan))
-        cols[4].append(size[tt, jj])
-
-        ti, ji = np.nonzero(inner)
-        node_id = first + ji
-        pick = (_mix_array(seed, ti, node_id, 1) % n_var[ti, ji].astype(np.uint64)).astype(np.int64)
-        feat = np.argmax(np.cumsum(varying[ti, ji], axis=1) > pick[:, None], axis=1)
-        lo, hi = lows[ti, ji, feat], highs[ti, ji, feat]
-        u = (_mix_array(seed, ti, node_id, 2) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
-        split = lo + u * (hi - lo)
-        cols[0].append(ti)
-        cols[1].append(node_id)
-        cols[2].append(feat)
-        cols[3].append(split)
-        cols[4].append(size[ti, ji])
-
-        feat_at = np.full((n_trees, width), -1, dtype=np.int64)
-        split_at = np.zeros((n_trees, width))
-        feat_at[ti, ji], split_at[ti, ji] = feat, split
-        f_row = feat_at[t_m, j_m]
-        goes_on = f_row >= 0
-        left = x_m[np.arange(len(x_m)), np.maximum(f_row, 0)] < split_at[t_m, j_m]
-        idx = np.flatnonzero(moving)
-        moving[idx[~goes_on]] = False
-        local[idx] = np.where(left, 2 * j_m, 2 * j_m + 1)
-        nxt = np.zeros((n_trees, 2 * width), dtype=bool)
-        nxt[ti, 2 * ji] = True
-        nxt[ti, 2 * ji + 1] = True
-        alive = nxt
-        depth += 1
-    return [np.concatenate(c) for c in cols]
+        n_var = varying.sum(axis=1)
+        inner = alive.ravel() & (depth < depth_limit) & (size > 1) & (n_var > 0)
+        level = slice(width - 1, 2 * width - 1)
+        sizes[:, level] = size.reshape(n_trees, width)
+        feature[:, level][alive] = -1
+        at = np.flatnonzero(inner)
+        if not len(at):
+            break
+        t, j = at // width, at % width
+        node = width - 1 + j
+        pick = (_mix_array(seed, number[t], node, 1) % n_var[at].astype(np.uint64)).astype(np.int64)
+        feat = np.argmax(np.cumsum(varying[at], axis=1) > pick[:, None], axis=1)
+        lo, hi = lows[at, feat], highs[at, feat]
+        u = (_mix_array(seed, number[t], node, 2) >> np.uint64(11)).astype(np.float64) / float(1 << 53)
+        feature[t, node], split[t, node] = feat, lo + u * (hi - lo)
+
+        goes_on = inner[tree * width + local]
+        rows, tree, local = rows[goes_on], tree[goes_on], local[goes_on]
+        node = width - 1 + local
+        left = rows[np.arange(len(rows)), feature[tree, node]] < split[tree, node]
+        local = np.where(left, 2 * local, 2 * local + 1)
+        alive = np.repeat(inner.reshape(n_trees, width), 2, axis=1)
+    return feature, split, sizes
 
 
 def _dense(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
@@ -241,64 +235,125 @@ def _dense(nodes: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, int
     t = nodes["tree"].to_numpy(dtype=np.int64)
     k = nodes["node"].to_numpy(dtype=np.int64)
     feat[t, k] = nodes["feature"].to_numpy(dtype=np.int64)
-    split[t, k] = nodes["split"].fillna(0.0).to_numpy(dtype=float)
+    split[t, k] = nodes["split"].to_numpy(dtype=float)
     size[t, k] = nodes["size"].to_numpy(dtype=float)
     return feat, split, size, int(nodes["psi"].iloc[0])
 
 
-def score_matrix(x: np.ndarray, nodes: pd.DataFrame, chunk: int = 4096) -> np.ndarray:
-    """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of x under a forest's node table.
+#: Depth up to which the ends of all paths of a tree fit the bits of one number.
+_BIT_DEPTH = 6
+
 
-    All trees are walked together, ``chunk`` rows at a time.
+def _path_lengths(feat: np.ndarray, split: np.ndarray, size: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """A function from rows to their path length in every tree, shape (rows, trees), for trees of depth _BIT_DEPTH at most.
+
+    Each place at the bottom of a tree is a bit. A split that sends a row to the
+    right rules out the places on its left, and the first place left over is
+    where the row ends. What the splits of one feature rule out depends only on
+    how many of them lie at or below the row's value, so it is looked up.
     """
-    feat, split, size, psi = _dense(nodes)
-    n_trees = feat.shape[0]
+    n_trees, width = feat.shape
+    depth = np.floor(np.log2(np.arange(width) + 1)).astype(np.int64)
+    deepest = int(depth[-1])
+    reach = 1 << (deepest - depth)  # places below a node, the first of them being
+    first = (np.arange(width) + 1 - (1 << depth)) * reach
+    kind = np.uint16 if deepest <= 4 else np.uint64
+    bits = np.iinfo(kind).max
+    rules_out = np.array([bits ^ (((1 << (int(r) // 2)) - 1) << int(f)) for r, f in zip(reach, first, strict=True)], dtype=kind)
+    ends = np.zeros((n_trees, 1 << deepest))
+    t, k = np.nonzero(feat == -1)
+    ends[t, first[k]] = depth[k] + average_path(size[t, k])
+    tables = []
+    for f in np.unique(feat[feat >= 0]):
+        t, k = np.nonzero(feat == f)
+        order = np.argsort(split[t, k], kind="stable")
+        t, k = t[order], k[order]
+        left_over = np.full((len(t) + 1, n_trees), bits, dtype=kind)
+        left_over[np.arange(1, len(t) + 1), t] = rules_out[k]
+        tables.append((f, split[t, k], np.bitwise_and.accumulate(left_over, axis=0)))
+    tree = np.arange(n_trees) << deepest
+
+    def lengths(rows: np.ndarray) -> np.ndarray:
+        places = np.full((len(rows), n_trees), bits, dtype=kind)
+        for f, splits, left_over in tables:
+            places &= left_over[np.searchsorted(splits, rows[:, f], side="right")]
+        lowest = places & (~places + kind(1))
+        return ends.ravel()[tree + np.bitwise_count(lowest - kind(1))]
+
+    return lengths
+
+
+def _walked_lengths(feat: np.ndarray, split: np.ndarray, size: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """``_path_lengths`` for trees of any depth, walking all of them together."""
+    trees = np.arange(len(feat))[None, :]
+
+    def lengths(rows: np.ndarray) -> np.ndarray:
+        at = np.arange(len(rows))[:, None]
+        node = np.zeros((len(rows), len(feat)), dtype=np.int64)
+        depth = np.zeros((len(rows), len(feat)))
+        while (inner := (f := feat[trees, node]) >= 0).any():
+            left = rows[at, np.maximum(f, 0)] < split[trees, node]
+            node = np.where(inner, np.where(left, 2 * node + 1, 2 * node + 2), node)
+            depth += inner
+        return depth + average_path(size[trees, node])
+
+    return lengths
+
+
+def _scores(x: np.ndarray, feat: np.ndarray, split: np.ndarray, size: np.ndarray, psi: int, chunk: int = 4096) -> np.ndarray:
+    """Anomaly scores of the rows of x under the trees of ``_grow_trees``, ``chunk`` rows at a time."""
     if psi <= 1:
         return np.ones(len(x))
-    trees = np.arange(n_trees)[None, :]
+    split = np.where(np.isnan(split), 0.0, split)
+    lengths = (_path_lengths if feat.shape[1] < 2 << _BIT_DEPTH else _walked_lengths)(feat, split, size)
     mean_path = np.empty(len(x))
     for start in range(0, len(x), chunk):
-        part = x[start : start + chunk]
-        rows = np.arange(len(part))[:, None]
-        node = np.zeros((len(part), n_trees), dtype=np.int64)
-        depth = np.zeros((len(part), n_trees))
-        while True:
-            f = feat[trees, node]
-            inner = f >= 0
-            if not inner.any():
-                break
-            left = part[rows, np.maximum(f, 0)] < split[trees, node]
-            node = np.where(inner, np.where(left, 2 * node + 1, 2 * node + 2), node)
-            depth += inner
-        mean_path[start : start + chunk] = (depth + average_path(size[trees, node])).sum(axis=1) / n_trees
+        mean_path[start : start + chunk] = lengths(x[start : start + chunk]).sum(axis=1) / len(feat)
     return np.power(2.0, -mean_path / average_path(np.array([psi]))[0])
 
 
-def fit_forest_frame(
-    train: pd.DataFrame,
-    n_trees: int = DEFAULT_TREES,
-    seed: int = DEFAULT_SEED,
-    contamination: float = DEFAULT_CONTAMINATION,
-) -> pd.DataFrame:
-    """Node table of a forest grown on the rows of ``train`` (sorted by seq), with its cut-off.
+def score_matrix(x: np.ndarray, nodes: pd.DataFrame, chunk: int = 4096) -> np.ndarray:
+    """Anomaly scores 2^(-E[h(x)] / c(psi)) of the rows of x under a forest's node table."""
+    return _scores(x, *_dense(nodes), chunk)
+
+
+def _fit_forests(
+    x: np.ndarray, seqs: np.ndarray, n_trees: int, seed: int, contamination: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, np.ndarray]:
+    """Feature, split and size of all nodes, indexed [forest, tree, node], psi, and the cut-off of each forest.
+
+    ``x`` has the training rows of each forest by seq, shape (forests, rows, features).
 
     Each tree takes ``psi = min(256, rows)`` rows without replacement, ranked
     by a hash of (seed, tree, seq), and grows to depth ceil(log2 psi). The
     cut-off is the (1 - contamination) quantile, linearly interpolated, of the
     training rows' own scores.
     """
-    train = train.sort_values("seq")
-    x = train[FEATURES].to_numpy(dtype=float)
-    seqs = train["seq"].to_numpy(dtype=np.int64)
-    psi = min(MAX_SAMPLES, len(x))
+    forests, n_rows, n_feat = x.shape
+    psi = min(MAX_SAMPLES, n_rows)
     depth_limit = max(1, math.ceil(math.log2(psi))) if psi > 1 else 0
-    ranks = np.argsort(_mix_array(seed, np.arange(n_trees)[:, None], seqs[None, :]), axis=1, kind="stable")
-    tree, node, feat, split, size = _grow_forest(x[ranks[:, :psi]], seed, depth_limit)
-    nodes = pd.DataFrame({"tree": tree, "node": node, "feature": feat, "split": split, "size": size})
-    nodes = nodes.sort_values(["tree", "node"], ignore_index=True)
-    nodes["psi"] = psi
-    cutoff = float(np.quantile(score_matrix(x, nodes), 1.0 - contamination)) if len(x) else float("nan")
-    nodes["cutoff"] = cutoff
+    ranks = np.argsort(_mix_array(seed, np.arange(n_trees)[None, :, None], seqs[:, None, :]), axis=2, kind="stable")[:, :, :psi]
+    sampled = x[np.arange(forests)[:, None, None], ranks].reshape(forests * n_trees, psi, n_feat)
+    grown = _grow_trees(sampled, np.tile(np.arange(n_trees), forests), seed, depth_limit)
+    feat, split, size = (a.reshape(forests, n_trees, -1) for a in grown)
+    scores = np.array([_scores(x[k], feat[k], split[k], size[k], psi) for k in range(forests)])
+    cutoff = np.quantile(scores, 1.0 - contamination, axis=1) if n_rows else np.full(forests, np.nan)
+    return feat, split, size, psi, cutoff
+
+
+def fit_forest_frame(
+    train: pd.DataFrame,
+    n_trees: int = DEFAULT_TREES,
+    seed: int = DEFAULT_SEED,
+    contamination: float = DEFAULT_CONTAMINATION,
+) -> pd.DataFrame:
+    """Node table of a forest grown on the rows of ``train``, with its cut-off (see ``_fit_forests``)."""
+    train = train.sort_values("seq")
+    x, seqs = train[FEATURES].to_numpy(dtype=float), train["seq"].to_numpy(dtype=np.int64)
+    feat, split, size, psi, cutoff = _fit_forests(x[None], seqs[None], n_trees, seed, contamination)
+    _, tree, node = np.nonzero(feat > -2)
+    nodes = pd.DataFrame({"tree": tree, "node": node, "feature": feat[0, tree, node], "split": split[0, tree, node], "size": size[0, tree, node]})
+    nodes["psi"], nodes["cutoff"] = psi, float(cutoff[0])
     return nodes.astype({"tree": "int32", "node": "int32", "feature": "int32", "size": "int64", "psi": "int64"})
 
 
@@ -337,21 +392,6 @@ def fit_shared_forest(
     )
 
 
-def _empty_nodes() -> pd.DataFrame:
-    return pd.DataFrame(
-        {
-            "patient_id": pd.Series([], dtype=object),
-            "tree": pd.Series([], dtype="int32"),
-            "node": pd.Series([], dtype="int32"),
-            "feature": pd.Series([], dtype="int32"),
-            "split": pd.Series([], dtype=float),
-            "size": pd.Series([], dtype="int64"),
-            "psi": pd.Series([], dtype="int64"),
-            "cutoff": pd.Series([], dtype=float),
-        }
-    )
-
-
 def fit_patient_forests(
     history: DataFrame,
     warmup: int = DEFAULT_WARMUP,
@@ -361,19 +401,28 @@ def fit_patient_forests(
 ) -> DataFrame:
     """One forest per patient with ``warmup`` readings, fitted on exactly those first rows.
 
-    Only rows with ``n <= warmup`` are grouped, so no group is larger than ``warmup``.
+    Only rows with ``n <= warmup`` are gathered, so no patient has more than ``warmup``.
+    The forests of many patients are grown at once.
     """
-    cols = [f.name for f in PATIENT_MODEL_SCHEMA.fields]
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        if len(pdf) < warmup:
-            return _empty_nodes()
-        nodes = fit_forest_frame(pdf, n_trees, seed, contamination)
-        nodes.insert(0, "patient_id", pd.Series([pdf["patient_id"].iloc[0]] * len(nodes), dtype=object))
-        return nodes[cols]
 
-    rows = history.where(F.col("n") <= warmup).select("seq", "patient_id", *FEATURES)
-    return _spread(rows, "patient_id").groupBy("patient_id").applyInPandas(fit, PATIENT_MODEL_SCHEMA)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, FORESTS):
+                part = batch.slice(start, FORESTS)
+                rows = part.column(1).flatten()
+                columns = [rows.field(k).to_numpy(zero_copy_only=False).reshape(-1, warmup) for k in range(len(FEATURES) + 1)]
+                feat, split, size, psi, cutoff = _fit_forests(np.stack(columns[1:], axis=2), columns[0], n_trees, seed, contamination)
+                forest, tree, node = at = np.nonzero(feat > -2)
+                same = np.full(len(forest), psi)
+                split = pa.array(split[at], from_pandas=True)  # null at leaves
+                values = [part.column(0).take(pa.array(forest)), tree, node, feat[at], split, size[at], same, cutoff[forest]]
+                yield pa.RecordBatch.from_arrays([pa.array(v).cast(t) for v, t in zip(values, types, strict=True)], names)
+
+    names = PATIENT_MODEL_SCHEMA.names
+    types = [pa.string(), pa.int32(), pa.int32(), pa.int32(), pa.float64(), pa.int64(), pa.int64(), pa.float64()]
+    rows = history.where(F.col("n") <= warmup).select("patient_id", F.struct("seq", *FEATURES).alias("row"))
+    patients = _spread(rows, "patient_id").groupBy("patient_id").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    return patients.where(F.size("rows") == warmup).mapInArrow(fit, PATIENT_MODEL_SCHEMA)
 
 
 def scored_frame(pdf: pd.DataFrame, nodes: pd.DataFrame | None, warmup: int) -> pd.DataFrame:
@@ -474,23 +523,23 @@ def score_per_patient(
     copies = dealt(warm).withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     copies = copies.select("patient_id", "block", "seq", *FEATURES).toDF("owner", "part", "at", *FEATURES)
 
-    def run(pdf: pd.DataFrame, train: pd.DataFrame) -> pd.DataFrame:
-        out = pdf[["seq", "patient_id"]].copy()
-        score, cutoff = np.full(len(pdf), np.nan), np.inf
-        if len(train) == warmup and len(pdf):
-            nodes = fit_forest_frame(train.rename(columns={"at": "seq"}), n_trees, seed, contamination)
-            cutoff = nodes["cutoff"].iloc[0]
-            eligible = (pdf["seq"] >= train["at"].max()).to_numpy()
-            score[eligible] = score_matrix(pdf.loc[eligible, FEATURES].to_numpy(dtype=float), nodes)
-        out["score"] = score
-        out["is_outlier"] = score > cutoff
-        return out
+    def run(rows: pa.Table, train: pa.Table) -> pa.Table:
+        score, cutoff = np.full(len(rows), np.nan), np.inf
+        if len(train) == warmup and len(rows):
+            matrix = lambda table: np.stack([table[f].to_numpy() for f in FEATURES], axis=1)
+            train = train.sort_by("at")
+            at = train["at"].to_numpy()
+            *trees, psi, cutoffs = _fit_forests(matrix(train)[None], at[None], n_trees, seed, contamination)
+            eligible, cutoff = rows["seq"].to_numpy() >= at[-1], cutoffs[0]
+            score[eligible] = _scores(matrix(rows)[eligible], *[a[0] for a in trees], psi)
+        values = [rows["seq"], rows["patient_id"], pa.array(score, from_pandas=True), pa.array(score > cutoff)]
+        return pa.table(values, ["seq", "patient_id", "score", "is_outlier"])
 
     return (
         _spread(rows, "patient_id", "block")
         .groupBy("patient_id", "block")
         .cogroup(_spread(copies, "owner", "part").groupBy("owner", "part"))
-        .applyInPandas(run, "seq long, patient_id string, score double, is_outlier boolean")
+        .applyInArrow(run, "seq long, patient_id string, score double, is_outlier boolean")
     )
 
 
