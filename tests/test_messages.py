@@ -8,7 +8,7 @@ import os
 import pytest
 
 from vitalwatch.functions.parsing import blood_pressure_parts
-from vitalwatch.operators.rules import check_pulse_pressure
+from vitalwatch.operators.rules import check_pulse_pressure, detect_thresholds
 from vitalwatch.plans import on_tables as Q
 from vitalwatch.schema import READING_FIELDS, READINGS_TABLE_SCHEMA
 from vitalwatch.sinks.jsonl import encode_messages
@@ -54,6 +54,8 @@ def test_a_body_is_exactly_one_object(spark, tmp_path):
         ("0000000000000000000000120/80", (120, 80)),
         ("99999999999999999999/80", (None, None)),
         ("120/99999999999999999999", (None, None)),
+        ("120/80\n", (120, 80)),
+        ("120/", (None, None)),
     ],
 )
 def test_pressures_of_many_digits(spark, text, parts):
@@ -61,6 +63,13 @@ def test_pressures_of_many_digits(spark, text, parts):
     assert tuple(df.select(*blood_pressure_parts("t")).first()) == parts
 
 
+def test_findings_interpret_no_comparisons(spark):
+    """Functions with a lambda are interpreted with their arguments, which would make each comparison slow."""
+    found = detect_thresholds(spark.createDataFrame([], READINGS_TABLE_SCHEMA).repartition(2))
+    lookups = [line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "transform(" in line]
+    assert lookups and not any("CASE WHEN" in line for line in lookups)
+
+
 def test_pulse_pressure_beyond_64_bits(spark):
     row = (1, "a", None, None, None, "9000000000000000000/-9000000000000000000", None, None, None, None)
     finding = check_pulse_pressure(spark.createDataFrame([row], READINGS_TABLE_SCHEMA)).first()
