@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -175,6 +174,6 @@ def score_toxicity(docs: DataFrame, model: SubwordModel) -> DataFrame:
 def without_toxic(docs: DataFrame, model: SubwordModel, least: float = 0.3) -> DataFrame:
     """``docs`` without the texts that score ``least`` or more."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    score = F.pandas_udf(lambda texts: pd.Series(shared.value.scores(pa.Array.from_pandas(texts, type=pa.string()))), "double")
+    score = F.arrow_udf(lambda texts: pa.array(shared.value.scores(texts)), "double")
     return docs.where(score(F.col("text").cast("string")) < least)
 
